@@ -13,11 +13,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carecohort.config import resolve_as_of
+from carecohort.config import new_run_dir, resolve_as_of
 from carecohort.operators.spine import month_spine as _month_spine
 from carecohort.plans import asof as _asof
 from carecohort.plans import dm as _dm
+from carecohort.plans import cohort as _cohort
 from carecohort.plans import htn as _htn
+from carecohort.plans import overdue as _overdue
+from carecohort.plans import patients as _patients
+from carecohort.plans import readings as _readings
+from carecohort.sources.store import TableStore
 from carecohort.tables import load_tables
 
 AsOf = dt.date | str | None
@@ -108,3 +113,74 @@ def latest_scheduled_asof(spark: SparkSession, tables_dir: str, as_of: AsOf = No
 def patient_month_snapshot(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Patient-month snapshot since registration (computed, not written)."""
     return _asof.patient_month_snapshot(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+def overdue_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient-level overdue list (not dated)."""
+    return _overdue.overdue_patients(load_tables(spark, tables_dir))
+
+
+def overdue_start_of_month(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Monthly count of patients overdue on the first of the month per unit."""
+    return _overdue.overdue_start_of_month(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+def first_call_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First follow-up call of each patient in each month."""
+    return _overdue.first_call_per_month(load_tables(spark, tables_dir))
+
+
+def overdue_patients_called(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly alive patients called per unit."""
+    return _overdue.overdue_patients_called(load_tables(spark, tables_dir))
+
+
+def overdue_returned_to_care(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly alive patients who returned within 15 days of their first call, per unit."""
+    return _overdue.overdue_returned_to_care(load_tables(spark, tables_dir))
+
+
+def cohort_patient_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registration quarter and status at the end of the cohort interval per patient."""
+    return _cohort.cohort_patient_details(load_tables(spark, tables_dir))
+
+
+def cohort_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly registration cohorts per unit by status."""
+    return _cohort.cohort_status_counts(load_tables(spark, tables_dir))
+
+
+def reading_bp_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Control status of every blood-pressure reading."""
+    return _readings.reading_bp_status(load_tables(spark, tables_dir))
+
+
+def reading_sugar_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Control band of every blood-sugar reading."""
+    return _readings.reading_sugar_status(load_tables(spark, tables_dir))
+
+
+def htn_relevant_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters that count as hypertension visits."""
+    return _readings.htn_relevant_encounters(load_tables(spark, tables_dir))
+
+
+def dm_relevant_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters that count as diabetes visits."""
+    return _readings.dm_relevant_encounters(load_tables(spark, tables_dir))
+
+
+def contactable_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients that can be phoned."""
+    return _readings.contactable_patients(load_tables(spark, tables_dir))
+
+
+def apply_death_calls(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mark patients dead from death-notification calls and write the updated patient table.
+
+    Returns (patient_id, patient_status, death_date) read back from the written table.
+    """
+    t = load_tables(spark, tables_dir)
+    store = TableStore(spark, output_dir or new_run_dir(spark, "apply_death_calls"))
+    path = store.write("patients", _patients.apply_death_calls(t.patients, t.call_results))
+    return spark.read.parquet(path).select("patient_id", "patient_status", "death_date")
