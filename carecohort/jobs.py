@@ -18,7 +18,9 @@ from carecohort.operators.spine import month_spine as _month_spine
 from carecohort.plans import asof as _asof
 from carecohort.plans import dm as _dm
 from carecohort.plans import cohort as _cohort
+from carecohort.plans import hierarchy as _hier
 from carecohort.plans import htn as _htn
+from carecohort.plans import rollups as _rollups
 from carecohort.plans import overdue as _overdue
 from carecohort.plans import patients as _patients
 from carecohort.plans import readings as _readings
@@ -184,3 +186,63 @@ def apply_death_calls(spark: SparkSession, tables_dir: str, output_dir: str | No
     store = TableStore(spark, output_dir or new_run_dir(spark, "apply_death_calls"))
     path = store.write("patients", _patients.apply_death_calls(t.patients, t.call_results))
     return spark.read.parquet(path).select("patient_id", "patient_status", "death_date")
+
+
+def org_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unit with each of its ancestors (itself included)."""
+    return _hier.org_lineage(load_tables(spark, tables_dir))
+
+
+def org_descendants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unit with each unit below it (itself included)."""
+    return _hier.org_descendants(load_tables(spark, tables_dir))
+
+
+def org_ancestor_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ancestor names at levels 1-6 per unit."""
+    return _hier.org_ancestor_names(load_tables(spark, tables_dir))
+
+
+def org_breadcrumbs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Path of names from the top down per unit."""
+    return _hier.org_breadcrumbs(load_tables(spark, tables_dir))
+
+
+def org_drill_urls(spark: SparkSession, tables_dir: str, url_prefix: str = "/d/drilldown?") -> DataFrame:
+    """Drill-down link per unit."""
+    return _hier.org_drill_urls(load_tables(spark, tables_dir), url_prefix)
+
+
+def org_child_level_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Caption of the level below each unit."""
+    return _hier.org_child_level_names(load_tables(spark, tables_dir))
+
+
+def org_hierarchy_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cycles, units not reaching a root, bad levels and missing parents."""
+    return _hier.org_hierarchy_issues(load_tables(spark, tables_dir))
+
+
+def ambiguous_org_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit names held by more than one unit."""
+    return _hier.ambiguous_org_names(load_tables(spark, tables_dir))
+
+
+def registrations_by_ancestor(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Registrations rolled up to every unit of the hierarchy."""
+    return _rollups.registrations_by_ancestor(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+def htn_indicators_by_ancestor(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Hypertension cascade rolled up to every unit of the hierarchy."""
+    return _rollups.htn_indicators_by_ancestor(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+def dm_indicators_by_ancestor(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Diabetes counts rolled up to every unit of the hierarchy."""
+    return _rollups.dm_indicators_by_ancestor(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+def overdue_by_ancestor(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Overdue, called and returned counts rolled up to every unit of the hierarchy."""
+    return _rollups.overdue_by_ancestor(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
