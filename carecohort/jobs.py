@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carecohort.config import new_run_dir, resolve_as_of
 from carecohort.operators.spine import month_spine as _month_spine
+from carecohort.plans import access as _access
 from carecohort.plans import asof as _asof
 from carecohort.plans import dm as _dm
 from carecohort.plans import cohort as _cohort
@@ -246,3 +247,38 @@ def dm_indicators_by_ancestor(spark: SparkSession, tables_dir: str, as_of: AsOf
 def overdue_by_ancestor(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Overdue, called and returned counts rolled up to every unit of the hierarchy."""
     return _rollups.overdue_by_ancestor(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+def user_facility_slug(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facility slug named by each user's facility-view team."""
+    return _access.user_facility_slug(load_tables(spark, tables_dir))
+
+
+def user_facility_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facility unit id matching each user's slug (text, '' if none)."""
+    return _access.user_facility_id(load_tables(spark, tables_dir))
+
+
+def user_is_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each user sees every facility."""
+    return _access.user_is_global(load_tables(spark, tables_dir))
+
+
+def user_access_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient-level, charts-only or no facility access per user."""
+    return _access.user_access_level(load_tables(spark, tables_dir))
+
+
+def user_landing_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Own facility or global landing scope per user."""
+    return _access.user_landing_scope(load_tables(spark, tables_dir))
+
+
+def user_visible_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units each user may see."""
+    return _access.user_visible_units(load_tables(spark, tables_dir))
+
+
+def user_scoped_overdue_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overdue list rows each permitted user may see."""
+    return _access.user_scoped_overdue_patients(load_tables(spark, tables_dir))
