@@ -21,6 +21,8 @@ from carecohort.plans import dm as _dm
 from carecohort.plans import cohort as _cohort
 from carecohort.plans import hierarchy as _hier
 from carecohort.plans import htn as _htn
+from carecohort.plans import ingest as _ingest
+from carecohort.plans import line_list as _line_list
 from carecohort.plans import rollups as _rollups
 from carecohort.plans import overdue as _overdue
 from carecohort.plans import patients as _patients
@@ -282,3 +284,67 @@ def user_visible_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_scoped_overdue_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overdue list rows each permitted user may see."""
     return _access.user_scoped_overdue_patients(load_tables(spark, tables_dir))
+
+
+def clean_line_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-blank uploaded line-list row, validated and typed."""
+    return _line_list.clean_rows(load_tables(spark, tables_dir).line_list)
+
+
+def ingest_audit_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, blank rows, rejects and accepted rows per delivery."""
+    return _line_list.audit_by_file(load_tables(spark, tables_dir).line_list)
+
+
+def line_list_org_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units named by accepted line-list rows, matched to stored units."""
+    return _ingest.line_list_org_units(load_tables(spark, tables_dir))
+
+
+def line_list_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients after upserting accepted line-list rows (death calls applied)."""
+    return _ingest.line_list_patients(load_tables(spark, tables_dir))
+
+
+def line_list_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters after upserting accepted line-list rows."""
+    return _ingest.line_list_encounters(load_tables(spark, tables_dir))
+
+
+def line_list_blood_pressures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blood pressures after upserting accepted line-list rows."""
+    return _ingest.line_list_blood_pressures(load_tables(spark, tables_dir))
+
+
+def line_list_blood_sugars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blood sugars after upserting accepted line-list rows."""
+    return _ingest.line_list_blood_sugars(load_tables(spark, tables_dir))
+
+
+def line_list_scheduled_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled visits after inserting accepted line-list rows."""
+    return _ingest.line_list_scheduled_visits(load_tables(spark, tables_dir))
+
+
+def line_list_call_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call results after upserting accepted line-list rows."""
+    return _ingest.line_list_call_results(load_tables(spark, tables_dir))
+
+
+def line_list_rejects(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quarantine refused line-list rows (written as a table) and return them."""
+    store = TableStore(spark, output_dir or new_run_dir(spark, "line_list_rejects"))
+    path = store.write("line_list_rejects", _line_list.rejected_rows(load_tables(spark, tables_dir).line_list))
+    return spark.read.parquet(path)
+
+
+def ingest_line_list(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whole batch ingestion of the line list into the clinical tables.
+
+    Writes quarantine, audit and the seven tables as new versions in the store
+    at ``output_dir`` (a fresh folder by default) and returns their row counts.
+    """
+    t = load_tables(spark, tables_dir)
+    store = TableStore(spark, output_dir or new_run_dir(spark, "ingest_line_list"))
+    paths = _ingest.run_ingest(t, t.line_list, store)
+    return _ingest.table_counts(spark, paths)
