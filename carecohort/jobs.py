@@ -19,11 +19,13 @@ from carecohort.plans import access as _access
 from carecohort.plans import asof as _asof
 from carecohort.plans import dm as _dm
 from carecohort.plans import cohort as _cohort
+from carecohort.plans import csv_load as _csv
 from carecohort.plans import hierarchy as _hier
 from carecohort.plans import htn as _htn
 from carecohort.plans import ingest as _ingest
 from carecohort.plans import line_list as _line_list
 from carecohort.plans import rollups as _rollups
+from carecohort.plans import visit_lists as _visits
 from carecohort.plans import overdue as _overdue
 from carecohort.plans import patients as _patients
 from carecohort.plans import readings as _readings
@@ -348,3 +350,81 @@ def ingest_line_list(spark: SparkSession, tables_dir: str, output_dir: str | Non
     store = TableStore(spark, output_dir or new_run_dir(spark, "ingest_line_list"))
     paths = _ingest.run_ingest(t, t.line_list, store)
     return _ingest.table_counts(spark, paths)
+
+
+def visit_list_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One patient per record number of the multi-visit export."""
+    return _visits.visit_list_patients(load_tables(spark, tables_dir))
+
+
+def visit_list_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated visits exploded from the multi-visit export."""
+    return _visits.visit_list_visits(load_tables(spark, tables_dir))
+
+
+def export_normalised_csvs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the four normalised CSV folders; returns their data row counts."""
+    folder = output_dir or new_run_dir(spark, "export_normalised_csvs")
+    paths = _csv.export_normalised_csvs(load_tables(spark, tables_dir), folder)
+    return _csv.csv_counts(spark, paths)
+
+
+def _csv_sources(spark: SparkSession, t, output_dir: str | None, job: str):
+    folder = output_dir or new_run_dir(spark, job)
+    paths = _csv.export_normalised_csvs(t, f"{folder}/csv")
+    return folder, _csv.read_back(spark, paths)
+
+
+def csv_merge_patients(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Patients after upserting the normalised patient CSV (written as a table)."""
+    t = load_tables(spark, tables_dir)
+    folder, src = _csv_sources(spark, t, output_dir, "csv_merge_patients")
+    store = TableStore(spark, f"{folder}/tables")
+    store.write("ambiguous_unit_names", _hier.ambiguous_org_names(t))
+    path = store.write("patients", _csv.merge_csv_patients(src["patients"], t.patients, t.org_units))
+    return spark.read.parquet(path).select("patient_id", "patient_status", "registration_date", "death_date", "org_unit_id")
+
+
+def csv_merge_encounters(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Encounters after upserting the normalised encounter CSV (written as a table)."""
+    t = load_tables(spark, tables_dir)
+    folder, src = _csv_sources(spark, t, output_dir, "csv_merge_encounters")
+    store = TableStore(spark, f"{folder}/tables")
+    path = store.write("encounters", _csv.merge_csv_encounters(src["encounters"], t.encounters, t.org_units))
+    return spark.read.parquet(path).select("patient_id", "encounter_date", "org_unit_id")
+
+
+def _csv_readings(spark: SparkSession, tables_dir: str, output_dir: str | None, kind: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    folder, src = _csv_sources(spark, t, output_dir, f"csv_load_{kind}")
+    store = TableStore(spark, f"{folder}/tables")
+    store.write("encounters", _csv.merge_csv_encounters(src["encounters"], t.encounters, t.org_units))
+    encounters = store.read("encounters")
+    if kind == "blood_pressures":
+        cols = ("systolic_bp", "diastolic_bp")
+        loaded = _csv.load_blood_pressures(src["blood_pressures"], t.blood_pressures, encounters)
+        stored = t.blood_pressures
+    else:
+        cols = ("blood_sugar_type", "blood_sugar_value")
+        loaded = _csv.load_blood_sugars(src["blood_sugars"], t.blood_sugars, encounters)
+        stored = t.blood_sugars
+    report = store.write(f"{kind}_load_report", loaded)
+    store.write(kind, _csv.append_readings(stored, spark.read.parquet(report), cols))
+    return spark.read.parquet(report).select("patient_id", "encounter_date", *cols, "status")
+
+
+def csv_load_blood_pressures(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Blood pressures from the normalised CSV attached to encounters, with conflicts reported."""
+    return _csv_readings(spark, tables_dir, output_dir, "blood_pressures")
+
+
+def csv_load_blood_sugars(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Blood sugars from the normalised CSV attached to encounters, with conflicts reported."""
+    return _csv_readings(spark, tables_dir, output_dir, "blood_sugars")
+
+
+def load_normalised_csvs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whole bulk load through normalised CSVs; row counts and rows added per table."""
+    t = load_tables(spark, tables_dir)
+    folder = output_dir or new_run_dir(spark, "load_normalised_csvs")
+    return _csv.run_csv_load(t, TableStore(spark, f"{folder}/tables"), f"{folder}/csv")
