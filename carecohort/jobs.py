@@ -28,6 +28,7 @@ from carecohort.plans import rollups as _rollups
 from carecohort.plans import visit_lists as _visits
 from carecohort.plans import overdue as _overdue
 from carecohort.plans import patients as _patients
+from carecohort.plans import publish as _publish
 from carecohort.plans import readings as _readings
 from carecohort.sources.store import TableStore
 from carecohort.tables import load_tables
@@ -428,3 +429,43 @@ def load_normalised_csvs(spark: SparkSession, tables_dir: str, output_dir: str |
     t = load_tables(spark, tables_dir)
     folder = output_dir or new_run_dir(spark, "load_normalised_csvs")
     return _csv.run_csv_load(t, TableStore(spark, f"{folder}/tables"), f"{folder}/csv")
+
+
+def publish_indicator_tables(
+    spark: SparkSession, tables_dir: str, as_of: AsOf = None, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every monthly and patient-level view for ``as_of``; row counts per view and month."""
+    t = load_tables(spark, tables_dir)
+    pubs, folder = _publish.publish(t, resolve_as_of(spark, as_of), output_dir or new_run_dir(spark, "publications"))
+    return _publish.publication_counts(pubs, folder)
+
+
+def affected_indicator_months(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """(view, month) pairs that applying the line list can change."""
+    t = load_tables(spark, tables_dir)
+    return _publish.affected_months(t, t.line_list, resolve_as_of(spark, as_of))
+
+
+def refresh_indicators_incremental(
+    spark: SparkSession, tables_dir: str, as_of: AsOf = None, output_dir: str | None = None
+) -> DataFrame:
+    """Publish for the stored tables, then refresh with the line list's deliveries.
+
+    With ``output_dir`` naming an existing publication root, only the refresh runs.
+    """
+    t = load_tables(spark, tables_dir)
+    day = resolve_as_of(spark, as_of)
+    root = output_dir or new_run_dir(spark, "publications")
+    pubs = _publish.Publications(spark, root)
+    if pubs.current() is None:
+        _publish.publish(t, day, root)
+    pubs, folder = _publish.refresh(t, t.line_list, day, root)
+    return _publish.publication_counts(pubs, folder)
+
+
+def reset_clinical_tables(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Empty the seven clinical and unit tables (same schemas) as new versions; row counts."""
+    t = load_tables(spark, tables_dir)
+    store = TableStore(spark, output_dir or new_run_dir(spark, "reset_clinical_tables"))
+    paths = {name: store.write(name, spark.createDataFrame([], t.get(name).schema)) for name in _ingest.CLINICAL_ORDER}
+    return _ingest.table_counts(spark, paths)

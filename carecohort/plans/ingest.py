@@ -455,15 +455,18 @@ def load_current(store, base: Tables) -> Tables:
     return base.replace(**frames)
 
 
-def run_ingest(t: Tables, line_list: DataFrame, store) -> dict[str, str]:
+def run_ingest(t: Tables, line_list: DataFrame, store, accumulate: bool = False) -> dict[str, str]:
     """Apply a batch of line-list rows to the tables in ``store`` (or ``t`` for
     tables not yet in the store); quarantine rejects and write the per-file
-    audit. Accepted rows are staged once as a table, which also cuts the
-    lineage before the seven merges. Returns the written table folders."""
+    audit (added to the earlier batches' rows when ``accumulate``). Accepted
+    rows are staged once as a table, which also cuts the lineage before the
+    seven merges. Returns the written table folders."""
     from carecohort.plans.line_list import audit_by_file, rejected_rows
 
-    store.write("line_list_rejects", rejected_rows(line_list))
-    store.write("ingest_audit", audit_by_file(line_list))
+    for name, rows in (("line_list_rejects", rejected_rows(line_list)), ("ingest_audit", audit_by_file(line_list))):
+        if accumulate and store.exists(name):
+            rows = store.read(name).unionByName(rows)
+        store.write(name, rows)
     store.write("staged_rows", stage_rows(line_list))
     rows = store.read("staged_rows")
     current = load_current(store, t)
