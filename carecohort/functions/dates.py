@@ -15,6 +15,24 @@ from pyspark.sql import functions as F
 # Text date formats tried in order; the first that yields a real calendar date wins.
 LINE_LIST_DATE_FORMATS = ("d-M-yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M-d-yyyy", "M/d/yyyy")
 
+# The text shape each format can match. Parsing is only attempted on text of
+# that shape: a failed parse is costly, a regular expression test is not.
+FORMAT_SHAPES = {
+    "d-M-yyyy": r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$",
+    "M-d-yyyy": r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
+}
+
+
+def try_parse(text: Column, fmt: str) -> Column:
+    """``try_to_timestamp(text, fmt)``, attempted only when the text has the format's shape."""
+    parsed = F.try_to_timestamp(text, F.lit(fmt))
+    shape = FORMAT_SHAPES.get(fmt)
+    return F.when(text.rlike(shape), parsed) if shape else parsed
+
 
 def month_start(c: Column | str) -> Column:
     """First day of the month of a date or timestamp, as DATE."""
@@ -57,7 +75,7 @@ def parse_text_date(c: Column | str, formats: tuple[str, ...] = LINE_LIST_DATE_F
     """Text to TIMESTAMP_NTZ: trimmed; '' and 'nan' (any case) are NULL; else the
     first of ``formats`` that parses to a real calendar date; else NULL."""
     text = F.trim(_col(c))
-    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats])
+    parsed = F.coalesce(*[try_parse(text, fmt) for fmt in formats])
     blank = (text == "") | (F.lower(text) == "nan")
     return F.when(text.isNull() | blank, F.lit(None)).otherwise(parsed).cast("timestamp_ntz")
 

@@ -120,8 +120,12 @@ class Staged:
 
 
 def stage_rows(line_list: DataFrame) -> DataFrame:
-    a = with_chain(accepted_rows(clean_rows(line_list)))
-    return a.withColumn("ord", file_order()).drop("chain")
+    return stage_accepted(accepted_rows(clean_rows(line_list)))
+
+
+def stage_accepted(accepted: DataFrame) -> DataFrame:
+    """Accepted typed rows with their unit ``path`` and file-order key ``ord``."""
+    return with_chain(accepted).withColumn("ord", file_order()).drop("chain")
 
 
 
@@ -382,22 +386,31 @@ def _resolve(df: DataFrame, path_ids: DataFrame, path_col: str = "new_path") ->
     return df.join(m, path_col, "left").withColumn("org_unit_id", F.coalesce("org_unit_id", "_pid")).drop("_pid")
 
 
-def apply_line_list(t: Tables, rows: DataFrame) -> dict[str, DataFrame]:
-    """The seven clinical tables after applying staged rows (see :func:`stage_rows`)."""
+def apply_line_list(t: Tables, rows: DataFrame, materialize=None) -> dict[str, DataFrame]:
+    """The seven clinical tables after applying staged rows (see :func:`stage_rows`).
+
+    ``materialize(name, df) -> df``, if given, is called on each table as soon
+    as it is complete (e.g. to write it and read it back), so tables built
+    from it (readings from encounters) do not recompute it.
+    """
+    if materialize is None:
+        def materialize(name: str, df: DataFrame) -> DataFrame:
+            return df
     unit_paths = org_unit_paths(t.org_units).persist()
     units = match_units(chain_units(_chains_of(rows)), unit_paths)
     org_units, path_ids = merged_org_units(units, t.org_units)
+    org_units = materialize("org_units", org_units)
 
     patients = merge_patients(rows, t.patients, unit_paths)
     patients = patients.withColumn("new_path", F.when(F.col("org_unit_id").isNull(), F.col("org_path")))
-    patients = _resolve(patients, path_ids).select(
+    patients = materialize("patients", _resolve(patients, path_ids).select(
         "patient_id", "patient_name", "gender", "phone_number", "patient_status",
         "registration_date", "birth_date", "death_date", "org_unit_id",
-    )
+    ))
 
     writes = encounter_writes(rows)
     enc = _resolve(merge_encounters(writes, t.encounters, unit_paths), path_ids)
-    encounters = enc.select("id", "patient_id", "encounter_date", "org_unit_id")
+    encounters = materialize("encounters", enc.select("id", "patient_id", "encounter_date", "org_unit_id"))
     keys = encounters.select(F.col("id").alias("encounter_id"), "patient_id", "encounter_date")
 
     def readings(merged: DataFrame, stored: DataFrame, cols: tuple[str, ...]) -> DataFrame:
@@ -407,16 +420,18 @@ def apply_line_list(t: Tables, rows: DataFrame) -> dict[str, DataFrame]:
             F.coalesce("id", new_id(F.lit("reading"), "encounter_id")).alias("id"), "encounter_id", *cols
         )
 
-    bp = readings(merge_blood_pressures(writes, t.blood_pressures, t.encounters), t.blood_pressures, ("systolic_bp", "diastolic_bp"))
-    sugar = readings(
+    bp = materialize("blood_pressures", readings(
+        merge_blood_pressures(writes, t.blood_pressures, t.encounters), t.blood_pressures, ("systolic_bp", "diastolic_bp")
+    ))
+    sugar = materialize("blood_sugars", readings(
         merge_blood_sugars(writes, t.blood_sugars, t.encounters), t.blood_sugars, ("blood_sugar_type", "blood_sugar_value")
-    )
-    sched = _resolve(merge_scheduled_visits(rows, t.scheduled_visits, unit_paths), path_ids).select(
+    ))
+    sched = materialize("scheduled_visits", _resolve(merge_scheduled_visits(rows, t.scheduled_visits, unit_paths), path_ids).select(
         "scheduled_id", "patient_id", "scheduled_date", "org_unit_id"
-    )
-    calls = _resolve(merge_call_results(rows, t.call_results, unit_paths), path_ids).select(
+    ))
+    calls = materialize("call_results", _resolve(merge_call_results(rows, t.call_results, unit_paths), path_ids).select(
         "call_id", "patient_id", "call_date", "result_type", "removed_reason", "org_unit_id"
-    )
+    ))
     return {
         "org_units": org_units,
         "patients": patients,
@@ -461,14 +476,22 @@ def run_ingest(t: Tables, line_list: DataFrame, store, accumulate: bool = False)
     audit (added to the earlier batches' rows when ``accumulate``). Accepted
     rows are staged once as a table, which also cuts the lineage before the
     seven merges. Returns the written table folders."""
-    from carecohort.plans.line_list import audit_by_file, rejected_rows
+    from carecohort.plans.line_list import accepted_of, audit_of, rejects_of, typed_rows
 
-    for name, rows in (("line_list_rejects", rejected_rows(line_list)), ("ingest_audit", audit_by_file(line_list))):
+    store.write("typed_rows", typed_rows(line_list))
+    typed = store.read("typed_rows")
+    for name, rows in (("line_list_rejects", rejects_of(typed)), ("ingest_audit", audit_of(typed))):
         if accumulate and store.exists(name):
             rows = store.read(name).unionByName(rows)
         store.write(name, rows)
-    store.write("staged_rows", stage_rows(line_list))
+    store.write("staged_rows", stage_accepted(accepted_of(typed)))
     rows = store.read("staged_rows")
     current = load_current(store, t)
-    tables = apply_line_list(current, rows)
-    return {name: store.write(name, tables[name]) for name in CLINICAL_ORDER}
+    paths: dict[str, str] = {}
+
+    def materialize(name: str, df: DataFrame) -> DataFrame:
+        paths[name] = store.write(name, df)
+        return current.spark.read.parquet(paths[name])
+
+    apply_line_list(current, rows, materialize)
+    return paths

@@ -43,9 +43,25 @@ def is_blank(c: str = "wilayah") -> Column:
     return F.col(c).isNull()
 
 
-def clean_rows(raw: DataFrame) -> DataFrame:
-    """Type the non-blank rows of an all-text line list (see module doc)."""
-    ll = as_line_list(raw)
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy parsing when the input has
+    fewer splits than the cluster's parallelism (e.g. one large sheet file).
+    Inputs with many splits are left as they are: no extra shuffle at scale."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+REASON_BLANK = "blank"
+
+
+def typed_rows(raw: DataFrame) -> DataFrame:
+    """Every line-list row typed once: the clean columns, ``reason`` ('blank',
+    'no_registration_date', 'bad_patient_id' or NULL when accepted) and the
+    masked national id. Jobs that need several of the derived views (rejects,
+    audit, accepted rows) stage this table once instead of re-parsing."""
+    ll = spread(as_line_list(raw))
     sugar = clean_reading("gula_darah")
     sugar_type = F.when(sugar.isNotNull() & (F.coalesce(F.col("jenis_gula_darah"), F.lit("")) == ""), F.lit("RBS")).otherwise(
         F.col("jenis_gula_darah")
@@ -56,7 +72,7 @@ def clean_rows(raw: DataFrame) -> DataFrame:
         if default is not None:
             value = F.coalesce(value, F.lit(default))
         levels.append(value.alias(f"level_{level}"))
-    return ll.filter(~is_blank()).select(
+    typed = ll.select(
         "source_file",
         "row_no",
         "uploaded_at",
@@ -78,7 +94,16 @@ def clean_rows(raw: DataFrame) -> DataFrame:
         normalise_call_result("jenis_hasil").alias("call_result"),
         F.col("alasan_dihapus").alias("removed_reason"),
         *levels,
+        is_blank().alias("_blank"),
+        mask_digits_but_last("nik").alias("nik_masked"),
     )
+    reason = F.when(F.col("_blank"), F.lit(REASON_BLANK)).otherwise(reject_reason())
+    return typed.withColumn("reason", reason).drop("_blank")
+
+
+def clean_rows(raw: DataFrame) -> DataFrame:
+    """Type the non-blank rows of an all-text line list (see module doc)."""
+    return typed_rows(raw.filter(F.col("wilayah").isNotNull())).select(*CLEAN_COLUMNS)
 
 
 def reject_reason() -> Column:
@@ -92,6 +117,27 @@ def accepted_rows(clean: DataFrame) -> DataFrame:
     return clean.filter(F.col("registration_date").isNotNull() & F.col("patient_id").isNotNull())
 
 
+def rejects_of(typed: DataFrame) -> DataFrame:
+    return typed.filter(F.col("reason").isin(REASON_NO_REGISTRATION, REASON_BAD_PATIENT_ID)).select(
+        "source_file", "row_no", "uploaded_at", "reason", "nik_masked"
+    )
+
+
+def audit_of(typed: DataFrame) -> DataFrame:
+    r = F.col("reason")
+    return typed.groupBy("source_file", "uploaded_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        count_if(r == REASON_BLANK).alias("blank_rows"),
+        count_if(r == REASON_NO_REGISTRATION).alias("rejected_no_registration"),
+        count_if(r == REASON_BAD_PATIENT_ID).alias("rejected_bad_patient_id"),
+        count_if(r.isNull()).alias("accepted"),
+    )
+
+
+def accepted_of(typed: DataFrame) -> DataFrame:
+    return typed.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Refused non-blank rows with their reason and the masked national id only."""
     ll = as_line_list(raw)
@@ -109,16 +155,9 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def audit_by_file(raw: DataFrame) -> DataFrame:
     """Per delivery: rows, blank rows, rejects by reason, accepted; they add up."""
     ll = as_line_list(raw)
-    reason = F.when(is_blank(), F.lit("blank")).otherwise(
+    reason = F.when(is_blank(), F.lit(REASON_BLANK)).otherwise(
         F.when(parse_text_date("tanggal_pendaftaran").isNull(), F.lit(REASON_NO_REGISTRATION)).when(
             patient_key("nik").isNull(), F.lit(REASON_BAD_PATIENT_ID)
         )
     )
-    r = ll.select("source_file", "uploaded_at", reason.alias("_r"))
-    return r.groupBy("source_file", "uploaded_at").agg(
-        F.count(F.lit(1)).alias("rows"),
-        count_if(F.col("_r") == "blank").alias("blank_rows"),
-        count_if(F.col("_r") == REASON_NO_REGISTRATION).alias("rejected_no_registration"),
-        count_if(F.col("_r") == REASON_BAD_PATIENT_ID).alias("rejected_bad_patient_id"),
-        count_if(F.col("_r").isNull()).alias("accepted"),
-    )
+    return audit_of(ll.select("source_file", "uploaded_at", reason.alias("reason")))
