@@ -291,7 +291,8 @@ def user_scoped_overdue_patients(spark: SparkSession, tables_dir: str) -> DataFr
 
 def clean_line_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-blank uploaded line-list row, validated and typed."""
-    return _line_list.clean_rows(load_tables(spark, tables_dir).line_list)
+    rows = _line_list.clean_rows(load_tables(spark, tables_dir).line_list)
+    return rows.select(*_line_list.CLEAN_COLUMNS)
 
 
 def ingest_audit_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,8 +35,9 @@ CLEAN_COLUMNS = (
 
 
 def file_order() -> Column:
-    """Sort key of the order in which rows are applied."""
-    return F.struct("uploaded_at", "source_file", "row_no")
+    """Sort key of the order in which rows are applied; rows sharing upload time,
+    file and row number keep the order in which they were delivered."""
+    return F.struct("uploaded_at", "source_file", "row_no", "line_pos")
 
 
 def is_blank(c: str = "wilayah") -> Column:
@@ -96,6 +97,7 @@ def typed_rows(raw: DataFrame) -> DataFrame:
         *levels,
         is_blank().alias("_blank"),
         mask_digits_but_last("nik").alias("nik_masked"),
+        "line_pos",
     )
     reason = F.when(F.col("_blank"), F.lit(REASON_BLANK)).otherwise(reject_reason())
     return typed.withColumn("reason", reason).drop("_blank")
@@ -103,7 +105,7 @@ def typed_rows(raw: DataFrame) -> DataFrame:
 
 def clean_rows(raw: DataFrame) -> DataFrame:
     """Type the non-blank rows of an all-text line list (see module doc)."""
-    return typed_rows(raw.filter(F.col("wilayah").isNotNull())).select(*CLEAN_COLUMNS)
+    return typed_rows(raw.filter(F.col("wilayah").isNotNull())).select(*CLEAN_COLUMNS, "line_pos")
 
 
 def reject_reason() -> Column:
@@ -135,7 +137,7 @@ def audit_of(typed: DataFrame) -> DataFrame:
 
 
 def accepted_of(typed: DataFrame) -> DataFrame:
-    return typed.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    return typed.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "line_pos")
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:

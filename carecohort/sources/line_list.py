@@ -36,17 +36,33 @@ def normalise_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[normalise_header(c) for c in df.columns])
 
 
+POSITION_TYPE = "struct<file:string,row:bigint>"
+
+
+def _position(df: DataFrame):
+    """Physical position of each row in its input file, when the input is a file scan:
+    it orders rows that share (uploaded_at, source_file, row_no) as they were delivered."""
+    if "line_pos" in df.columns:
+        return F.col("line_pos")
+    try:
+        df.select("_metadata.file_path", "_metadata.row_index")
+    except Exception:
+        return F.lit(None).cast(POSITION_TYPE)
+    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def as_line_list(df: DataFrame) -> DataFrame:
     """Provenance columns plus every sheet column as text (absent ones NULL)."""
-    df = normalise_columns(df)
-    present = set(df.columns)
+    pos = _position(df)
+    present = {normalise_header(c): c for c in df.columns}
     cols = [
         F.col("source_file").cast("string").alias("source_file"),
         F.col("row_no").cast("bigint").alias("row_no"),
         F.col("uploaded_at").cast("timestamp_ntz").alias("uploaded_at"),
     ]
     for c in LINE_LIST_COLUMNS:
-        cols.append((F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c))
+        cols.append((F.col(present[c]).cast("string") if c in present else F.lit(None).cast("string")).alias(c))
+    cols.append(pos.alias("line_pos"))
     return df.select(*cols)
 
 
@@ -67,7 +83,8 @@ def read_line_list_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     # one sheet is one bounded group; positions increase in file order within a split
     w = Window.partitionBy("source_file").orderBy("_block", "_pos")
-    return as_line_list(with_meta.withColumn("row_no", F.row_number().over(w)).drop("_block", "_pos"))
+    numbered = with_meta.withColumn("row_no", F.row_number().over(w))
+    return as_line_list(numbered.withColumn("line_pos", F.struct(F.col("source_file").alias("file"), F.col("row_no").alias("row"))).drop("_block", "_pos"))
 
 
 def read_line_list(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
