@@ -190,34 +190,44 @@ def publication_counts(pubs: Publications, folder: str) -> DataFrame:
 def affected_months(t: Tables, line_list: DataFrame, as_of: dt.date) -> DataFrame:
     """(view_name, ref_month) pairs that applying ``line_list`` can change.
 
-    Per accepted row, the earliest month it can touch is the least of its
-    registration month, the stored registration month of its patient (a new
-    reading or a death call changes a patient's rows from registration on),
-    the month before each encounter it writes (a visit can complete the
-    15-day return of the previous month's call), its call month and its
-    schedule month. Every view may change from the earliest such month on, up
-    to the as-of month (or the latest call month for the call views, which
-    have no as-of cut). Only spine months are reported for the dated views.
+    Dated views: per accepted row, the earliest month it can touch is the least
+    of its registration month, the stored registration month of its patient (a
+    new reading or a death call changes a patient's rows from registration on),
+    the month before each encounter it writes, its call month and its schedule
+    month; from the earliest such month to the as-of month every spine month
+    may change. Call views (no as-of cut): the call months of every patient the
+    upload touches (stored and new calls, since the patient's status may
+    change), and the month of each written visit and the month before it (a
+    visit can complete the 15-day return of a call late in the previous month).
     """
     rows = stage_rows(line_list)
-    writes = encounter_writes(rows).select("patient_id", (month_index("encounter_date") - 1).alias("_m"))
+    writes = encounter_writes(rows).select("patient_id", month_index("encounter_date").alias("_e"))
     stored = t.patients.select("patient_id", month_index("registration_date").alias("_stored_reg"))
     per_row = rows.join(stored, "patient_id", "left").select(
         F.least(
             month_index("registration_date"), F.col("_stored_reg"), month_index("call_date"), month_index("scheduled_date")
         ).alias("_m")
     )
-    lows = per_row.unionByName(writes.select("_m"))
-    bounds = lows.agg(F.min("_m").alias("lo"), F.max("_m").alias("hi"))
+    lows = per_row.unionByName(writes.select((F.col("_e") - 1).alias("_m")))
     end = index_of_date(as_of)
-    months = bounds.select(F.explode(F.when(F.col("lo") <= F.greatest(F.lit(end), F.col("hi") + 1), F.sequence("lo", F.greatest(F.lit(end), F.col("hi") + 1)))).alias("ref_idx"))
+    lo = lows.agg(F.min("_m").alias("lo"))
+    months = lo.select(F.explode(F.when(F.col("lo") <= F.lit(end), F.sequence("lo", F.lit(end)))).alias("ref_idx"))
     spine_after = spine_indexes(t.patients.select("registration_date").unionByName(
         accepted_rows(clean_rows(line_list)).select("registration_date")), as_of)
     dated = months.join(spine_after, "ref_idx").select(month_of_index("ref_idx").alias("ref_month"))
-    undated = months.select(month_of_index("ref_idx").alias("ref_month"))
+
+    touched = rows.select("patient_id").distinct()
+    call_months = (
+        t.call_results.join(touched, "patient_id", "left_semi").select(month_index("call_date").alias("_m"))
+        .unionByName(rows.filter(F.col("call_date").isNotNull()).select(month_index("call_date").alias("_m")))
+        .unionByName(writes.select(F.col("_e").alias("_m")))
+        .unionByName(writes.select((F.col("_e") - 1).alias("_m")))
+        .distinct()
+        .select(month_of_index("_m").alias("ref_month"))
+    )
     call_views = ("overdue_patients_called", "overdue_returned_to_care")
     parts = [
-        (undated if name in call_views else dated).select(F.lit(name).alias("view_name"), "ref_month")
+        (call_months if name in call_views else dated).select(F.lit(name).alias("view_name"), "ref_month")
         for name in MONTHLY_VIEWS
     ]
     out = parts[0]
