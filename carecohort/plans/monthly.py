@@ -98,12 +98,22 @@ def combine(
 
 
 def with_empty_months(
-    result: DataFrame, t: Tables, as_of: dt.date, defaults: Mapping[str, Column], unit: str = "org_unit_id"
+    result: DataFrame,
+    t: Tables,
+    as_of: dt.date,
+    defaults: Mapping[str, Column],
+    grid: DataFrame,
+    unit: str = "org_unit_id",
 ) -> DataFrame:
     """Add one (month, NULL unit) row with ``defaults`` for each spine month
-    that has no row at all, then turn month indexes into dates."""
+    that has no row at all, then turn month indexes into dates.
+
+    ``grid`` holds the (unit, ref_idx) pairs that have a row (the running
+    counts, computed from patients alone), so finding the empty months never
+    recomputes the event side of the view.
+    """
     spine = spine_indexes(t.patients, as_of)
-    present = result.select("ref_idx").distinct()
+    present = grid.select("ref_idx").distinct()
     empty = spine.join(present, "ref_idx", "left_anti").select(
         "ref_idx", F.lit(None).cast("bigint").alias(unit), *[v.alias(k) for k, v in defaults.items()]
     )
