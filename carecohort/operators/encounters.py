@@ -62,6 +62,9 @@ def dm_relevant(df: DataFrame) -> DataFrame:
     return df.filter(F.col("has_sugar") | ~F.col("has_bp"))
 
 
+PATIENT_MONTH_EVENTS = "patient_month_events"
+
+
 def patient_month_events(t: Tables) -> DataFrame:
     """One row per (patient_id, month) with an encounter, holding the month's
     latest value of each kind as a carried struct (see :mod:`carry`):
@@ -74,7 +77,11 @@ def patient_month_events(t: Tables) -> DataFrame:
 
     The aggregation is map-side combined, so a patient with very many
     encounters is reduced to one row per month before any shuffle by patient.
+    A staged copy in ``t.derived["patient_month_events"]`` is used when present.
     """
+    staged = t.derived.get(PATIENT_MONTH_EVENTS)
+    if staged is not None:
+        return staged
     r = encounter_readings(t)
     mi = month_index("encounter_date")
     ts = F.col("encounter_date")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecohort.functions.dates import index_of_date, month_index, month_of_index
+from carecohort.operators.encounters import PATIENT_MONTH_EVENTS, patient_month_events
 from carecohort.operators.spine import spine_indexes
 from carecohort.plans import cohort, dm, htn, overdue
 from carecohort.plans.ingest import CLINICAL_ORDER, apply_line_list, encounter_writes, stage_rows
@@ -54,7 +55,7 @@ def patient_bucket(col: str = "patient_id"):
 
 def compute_views(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
     """Every published view; the diabetes views share one aggregation."""
-    measures = dm.dm_measures(t, as_of)
+    measures = dm.dm_measures(t, as_of).persist()
     return {
         "patients_registered": htn.patients_registered(t, as_of),
         "patients_under_care": htn.patients_under_care(t, as_of),
@@ -236,10 +237,19 @@ def affected_months(t: Tables, line_list: DataFrame, as_of: dt.date) -> DataFram
     return out
 
 
+def with_staged_events(t: Tables, folder: str) -> Tables:
+    """Stage the patient-month events (the costly compaction of encounters and
+    readings) once in ``folder`` so all monthly views read them back."""
+    path = f"{folder}/{PATIENT_MONTH_EVENTS}"
+    patient_month_events(t).write.mode("errorifexists").parquet(path)
+    return t.with_derived(**{PATIENT_MONTH_EVENTS: t.spark.read.parquet(path)})
+
+
 def publish(t: Tables, as_of: dt.date, root: str) -> tuple[Publications, str]:
     """Compute and publish every view for ``as_of`` below ``root``."""
     pubs = Publications(t.spark, root)
-    return pubs, pubs.publish(compute_views(t, as_of))
+    staged = with_staged_events(t, f"{pubs.root}/_work/{uuid.uuid4().hex[:12]}")
+    return pubs, pubs.publish(compute_views(staged, as_of))
 
 
 def refresh(t: Tables, line_list: DataFrame, as_of: dt.date, root: str) -> tuple[Publications, str]:
@@ -273,6 +283,7 @@ def refresh(t: Tables, line_list: DataFrame, as_of: dt.date, root: str) -> tuple
     for name in CLINICAL_ORDER:
         store.write(name, updated[name])
     after = t.replace(**{n: store.read(n) for n in CLINICAL_ORDER})
+    after = with_staged_events(after, f"{root}/_work/{uuid.uuid4().hex[:12]}")
 
     views = compute_views(after, as_of)
     months = store.read("affected_months").select("view_name", F.col("ref_month").cast("string").alias("part"))

@@ -31,6 +31,9 @@ class Tables:
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
         self._frames: dict[str, DataFrame] = dict(frames)
+        #: intermediate results several jobs share (e.g. staged patient-month
+        #: events); jobs use an entry when present instead of recomputing it
+        self.derived: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in ALL_TABLES:
@@ -52,6 +55,12 @@ class Tables:
         merged.update(frames)
         return Tables(self.spark, self.folder, **merged)
 
+    def with_derived(self, **frames: DataFrame) -> "Tables":
+        """A copy that reuses the given intermediate results."""
+        out = Tables(self.spark, self.folder, **self._frames)
+        out.derived = {**self.derived, **frames}
+        return out
+
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:
     """Tables read lazily from ``folder``."""
