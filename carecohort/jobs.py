@@ -118,9 +118,14 @@ def latest_scheduled_asof(spark: SparkSession, tables_dir: str, as_of: AsOf = No
     return _asof.latest_scheduled_asof(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
 
 
-def patient_month_snapshot(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Patient-month snapshot since registration (computed, not written)."""
-    return _asof.patient_month_snapshot(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
+def patient_month_snapshot(
+    spark: SparkSession, tables_dir: str, as_of: AsOf = None, output_dir: str | None = None
+) -> DataFrame:
+    """Patient-month snapshot since registration, written partitioned by ref_month and read back."""
+    snap = _asof.patient_month_snapshot(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
+    store = TableStore(spark, output_dir or new_run_dir(spark, "patient_month_snapshot"))
+    path = store.write("patient_month_snapshot", snap.repartition("ref_month"), partition_by=["ref_month"])
+    return spark.read.parquet(path).select(*snap.columns)
 
 
 def overdue_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
