@@ -44,6 +44,8 @@ def _position(df: DataFrame):
     it orders rows that share (uploaded_at, source_file, row_no) as they were delivered."""
     if "line_pos" in df.columns:
         return F.col("line_pos")
+    if not df.inputFiles():
+        return F.lit(None).cast(POSITION_TYPE)
     try:
         df.select("_metadata.file_path", "_metadata.row_index")
     except Exception:

@@ -63,6 +63,10 @@ def start_line_list_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.format(fmt).load(upload_dir)
+    # position of each row in its file: rows sharing upload time, file and row number apply as delivered
+    stream = stream.withColumn(
+        "line_pos", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    )
     writer = (
         stream.writeStream.foreachBatch(lambda df, batch_id: apply_batch(base, store, df, batch_id))
         .option("checkpointLocation", checkpoint_dir)
