@@ -119,6 +119,13 @@ def user_visible_units_of(t: Tables, scope: DataFrame) -> DataFrame:
     return below.unionByName(glob)
 
 
+def scope_rows(rows: DataFrame, visible: DataFrame, user_id: int | None = None) -> DataFrame:
+    """Rows of any unit-level DataFrame (with ``org_unit_id``) that users may see,
+    paired with ``user_id``: a join with their visible units (optionally one user)."""
+    v = visible if user_id is None else visible.filter(F.col("user_id") == user_id)
+    return v.join(rows, "org_unit_id")
+
+
 def user_visible_units(t: Tables) -> DataFrame:
     """(user_id, org_unit_id): everything for global users, the facility's subtree otherwise."""
     return user_visible_units_of(t, user_landing_scope(t))

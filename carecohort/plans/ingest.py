@@ -106,6 +106,14 @@ def merged_org_units(units: DataFrame, org_units: DataFrame) -> tuple[DataFrame,
     return table, ids.select("path", "id")
 
 
+def build_org_units(chains: DataFrame, org_units: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Units named by rows of ``level_1``..``level_6`` names (e.g. a seed list of
+    chains): existing units keep their ids, new ones get path-derived ids.
+    Returns the unit table and the (path, id) map of every unit named."""
+    units = match_units(chain_units(with_chain(chains.select(*LEVEL_COLUMNS)).select("chain")), org_unit_paths(org_units))
+    return merged_org_units(units, org_units)
+
+
 # --------------------------------------------------------------------------- rows
 
 @dataclass
