@@ -394,12 +394,26 @@ def _resolve(df: DataFrame, path_ids: DataFrame, path_col: str = "new_path") ->
     return df.join(m, path_col, "left").withColumn("org_unit_id", F.coalesce("org_unit_id", "_pid")).drop("_pid")
 
 
-def apply_line_list(t: Tables, rows: DataFrame, materialize=None) -> dict[str, DataFrame]:
+def materialize_all(frames: dict[str, DataFrame], materialize, parallel: int = 1) -> dict[str, DataFrame]:
+    """Apply ``materialize`` to every frame; with ``parallel`` > 1 as concurrent
+    Spark jobs submitted from a small thread pool (independent writes then
+    overlap their scheduling and use cores a single job leaves idle)."""
+    if parallel <= 1 or len(frames) <= 1:
+        return {name: materialize(name, df) for name, df in frames.items()}
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(parallel, len(frames))) as pool:
+        futures = {name: pool.submit(materialize, name, df) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def apply_line_list(t: Tables, rows: DataFrame, materialize=None, parallel: int = 1) -> dict[str, DataFrame]:
     """The seven clinical tables after applying staged rows (see :func:`stage_rows`).
 
     ``materialize(name, df) -> df``, if given, is called on each table as soon
     as it is complete (e.g. to write it and read it back), so tables built
-    from it (readings from encounters) do not recompute it.
+    from it (readings from encounters) do not recompute it. Tables that do not
+    depend on each other are materialized together (``parallel`` jobs at once).
     """
     if materialize is None:
         def materialize(name: str, df: DataFrame) -> DataFrame:
@@ -407,19 +421,34 @@ def apply_line_list(t: Tables, rows: DataFrame, materialize=None) -> dict[str, D
     unit_paths = org_unit_paths(t.org_units).persist()
     units = match_units(chain_units(_chains_of(rows)), unit_paths)
     org_units, path_ids = merged_org_units(units, t.org_units)
-    org_units = materialize("org_units", org_units)
+    path_ids = path_ids.persist()
 
     patients = merge_patients(rows, t.patients, unit_paths)
     patients = patients.withColumn("new_path", F.when(F.col("org_unit_id").isNull(), F.col("org_path")))
-    patients = materialize("patients", _resolve(patients, path_ids).select(
+    patients = _resolve(patients, path_ids).select(
         "patient_id", "patient_name", "gender", "phone_number", "patient_status",
         "registration_date", "birth_date", "death_date", "org_unit_id",
-    ))
-
+    )
     writes = encounter_writes(rows)
     enc = _resolve(merge_encounters(writes, t.encounters, unit_paths), path_ids)
-    encounters = materialize("encounters", enc.select("id", "patient_id", "encounter_date", "org_unit_id"))
-    keys = encounters.select(F.col("id").alias("encounter_id"), "patient_id", "encounter_date")
+    sched = _resolve(merge_scheduled_visits(rows, t.scheduled_visits, unit_paths), path_ids).select(
+        "scheduled_id", "patient_id", "scheduled_date", "org_unit_id"
+    )
+    calls = _resolve(merge_call_results(rows, t.call_results, unit_paths), path_ids).select(
+        "call_id", "patient_id", "call_date", "result_type", "removed_reason", "org_unit_id"
+    )
+    done = materialize_all(
+        {
+            "org_units": org_units,
+            "patients": patients,
+            "encounters": enc.select("id", "patient_id", "encounter_date", "org_unit_id"),
+            "scheduled_visits": sched,
+            "call_results": calls,
+        },
+        materialize,
+        parallel,
+    )
+    keys = done["encounters"].select(F.col("id").alias("encounter_id"), "patient_id", "encounter_date")
 
     def readings(merged: DataFrame, stored: DataFrame, cols: tuple[str, ...]) -> DataFrame:
         with_ids = merged.join(keys, ["patient_id", "encounter_date"])
@@ -428,27 +457,21 @@ def apply_line_list(t: Tables, rows: DataFrame, materialize=None) -> dict[str, D
             F.coalesce("id", new_id(F.lit("reading"), "encounter_id")).alias("id"), "encounter_id", *cols
         )
 
-    bp = materialize("blood_pressures", readings(
-        merge_blood_pressures(writes, t.blood_pressures, t.encounters), t.blood_pressures, ("systolic_bp", "diastolic_bp")
-    ))
-    sugar = materialize("blood_sugars", readings(
-        merge_blood_sugars(writes, t.blood_sugars, t.encounters), t.blood_sugars, ("blood_sugar_type", "blood_sugar_value")
-    ))
-    sched = materialize("scheduled_visits", _resolve(merge_scheduled_visits(rows, t.scheduled_visits, unit_paths), path_ids).select(
-        "scheduled_id", "patient_id", "scheduled_date", "org_unit_id"
-    ))
-    calls = materialize("call_results", _resolve(merge_call_results(rows, t.call_results, unit_paths), path_ids).select(
-        "call_id", "patient_id", "call_date", "result_type", "removed_reason", "org_unit_id"
-    ))
-    return {
-        "org_units": org_units,
-        "patients": patients,
-        "encounters": encounters,
-        "blood_pressures": bp,
-        "blood_sugars": sugar,
-        "scheduled_visits": sched,
-        "call_results": calls,
-    }
+    done.update(
+        materialize_all(
+            {
+                "blood_pressures": readings(
+                    merge_blood_pressures(writes, t.blood_pressures, t.encounters), t.blood_pressures, ("systolic_bp", "diastolic_bp")
+                ),
+                "blood_sugars": readings(
+                    merge_blood_sugars(writes, t.blood_sugars, t.encounters), t.blood_sugars, ("blood_sugar_type", "blood_sugar_value")
+                ),
+            },
+            materialize,
+            parallel,
+        )
+    )
+    return {name: done[name] for name in CLINICAL_ORDER}
 
 
 def _chains_of(rows: DataFrame) -> DataFrame:
@@ -478,7 +501,7 @@ def load_current(store, base: Tables) -> Tables:
     return base.replace(**frames)
 
 
-def run_ingest(t: Tables, line_list: DataFrame, store, accumulate: bool = False) -> dict[str, str]:
+def run_ingest(t: Tables, line_list: DataFrame, store, accumulate: bool = False, parallel: int = 4) -> dict[str, str]:
     """Apply a batch of line-list rows to the tables in ``store`` (or ``t`` for
     tables not yet in the store); quarantine rejects and write the per-file
     audit (added to the earlier batches' rows when ``accumulate``). Accepted
@@ -488,18 +511,18 @@ def run_ingest(t: Tables, line_list: DataFrame, store, accumulate: bool = False)
 
     store.write("typed_rows", typed_rows(line_list))
     typed = store.read("typed_rows")
-    for name, rows in (("line_list_rejects", rejects_of(typed)), ("ingest_audit", audit_of(typed))):
-        if accumulate and store.exists(name):
-            rows = store.read(name).unionByName(rows)
-        store.write(name, rows)
-    store.write("staged_rows", stage_accepted(accepted_of(typed)))
-    rows = store.read("staged_rows")
-    current = load_current(store, t)
+    side = {"line_list_rejects": rejects_of(typed), "ingest_audit": audit_of(typed)}
+    if accumulate:
+        side = {n: store.read(n).unionByName(df) if store.exists(n) else df for n, df in side.items()}
+    side["staged_rows"] = stage_accepted(accepted_of(typed))
+    spark = typed.sparkSession
     paths: dict[str, str] = {}
 
     def materialize(name: str, df: DataFrame) -> DataFrame:
         paths[name] = store.write(name, df)
-        return current.spark.read.parquet(paths[name])
+        return spark.read.parquet(paths[name])
 
-    apply_line_list(current, rows, materialize)
-    return paths
+    rows = materialize_all(side, materialize, parallel)["staged_rows"]
+    current = load_current(store, t)
+    apply_line_list(current, rows, materialize, parallel)
+    return {name: paths[name] for name in CLINICAL_ORDER}

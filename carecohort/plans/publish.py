@@ -46,6 +46,8 @@ MONTHLY_VIEWS = (
 )
 PATIENT_VIEWS = ("overdue_patients", "cohort_patient_details")
 PATIENT_BUCKETS = 64
+#: views written at the same time (independent Spark jobs)
+WRITERS = 4
 MARKER = "_PUBLISHED"
 
 
@@ -132,20 +134,24 @@ class Publications:
         self._mark(folder)
         return folder
 
+    def _write_all(self, folder: str, views: dict[str, DataFrame]) -> list[tuple]:
+        """Write views as concurrent jobs (they are independent); manifest entries of all."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+            parts = list(pool.map(lambda item: self._write_parts(folder, *item), views.items()))
+        return [e for p in parts for e in p]
+
     def publish(self, views: dict[str, DataFrame]) -> str:
         folder = self.new_folder()
-        entries: list[tuple] = []
-        for name in MONTHLY_VIEWS + PATIENT_VIEWS:
-            entries += self._write_parts(folder, name, views[name])
+        entries = self._write_all(folder, {name: views[name] for name in MONTHLY_VIEWS + PATIENT_VIEWS})
         return self._commit(folder, entries)
 
     def republish(self, base: str, changed: dict[str, DataFrame], replaced_parts: DataFrame) -> str:
         """A new publication: ``changed`` rows for the (view, part) pairs of
         ``replaced_parts``, the parts of ``base`` for everything else."""
         folder = self.new_folder()
-        entries: list[tuple] = []
-        for name, df in changed.items():
-            entries += [e for e in self._write_parts(folder, name, df) if e[1] is not None]
+        entries = [e for e in self._write_all(folder, changed) if e[1] is not None]
         old = self.spark.read.parquet(f"{base}/_manifest")
         kept = old.filter(F.col("part").isNotNull()).join(replaced_parts, ["view_name", "part"], "left_anti")
         # the manifest is metadata (one row per view part), small by construction
