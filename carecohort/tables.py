@@ -45,7 +45,7 @@ class Tables:
         if frame is None:
             if self.folder is None:
                 raise KeyError(f"table {name!r} was not given and no folder is set")
-            frame = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            frame = read_parquet(self.spark, f"{self.folder}/{name}.parquet")
             self._frames[name] = frame
         return frame
 
@@ -62,6 +62,36 @@ class Tables:
         return out
 
 
+_READS: dict[tuple[int, str], tuple[tuple, DataFrame]] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getFileStatus(p)
+    if st.isDirectory():
+        return tuple(sorted((str(c.getPath().getName()), c.getModificationTime(), c.getLen()) for c in fs.listStatus(p)))
+    return ((st.getModificationTime(), st.getLen()),)
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """``spark.read.parquet(path)``, reusing the DataFrame of an earlier read in the
+    same session while the files' modification times and sizes are unchanged
+    (saves re-reading footers to infer the schema on every job)."""
+    key = (id(spark), path)
+    try:
+        stamp = _fingerprint(spark, path)
+    except Exception:
+        return spark.read.parquet(path)
+    hit = _READS.get(key)
+    if hit is not None and hit[0] == stamp and hit[1].sparkSession is spark:
+        return hit[1]
+    frame = spark.read.parquet(path)
+    _READS[key] = (stamp, frame)
+    return frame
+
+
 def load_tables(spark: SparkSession, folder: str) -> Tables:
     """Tables read lazily from ``folder``."""
     return Tables(spark, folder)
