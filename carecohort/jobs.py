@@ -475,3 +475,13 @@ def reset_clinical_tables(spark: SparkSession, tables_dir: str, output_dir: str
     store = TableStore(spark, output_dir or new_run_dir(spark, "reset_clinical_tables"))
     paths = {name: store.write(name, spark.createDataFrame([], t.get(name).schema)) for name in _ingest.CLINICAL_ORDER}
     return _ingest.table_counts(spark, paths)
+
+
+def dm_indicator_measures(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """All diabetes measures per month and unit in one row."""
+    return _dm.dm_indicator_measures(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+def cohort_status_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly cohort status percentages per unit."""
+    return _cohort.cohort_status_rates(load_tables(spark, tables_dir))
