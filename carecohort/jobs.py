@@ -355,8 +355,8 @@ def ingest_line_list(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """
     t = load_tables(spark, tables_dir)
     store = TableStore(spark, output_dir or new_run_dir(spark, "ingest_line_list"))
-    paths = _ingest.run_ingest(t, t.line_list, store)
-    return _ingest.table_counts(spark, paths)
+    frames = _ingest.run_ingest(t, t.line_list, store)
+    return _ingest.frame_counts(frames)
 
 
 def visit_list_patients(spark: SparkSession, tables_dir: str) -> DataFrame:

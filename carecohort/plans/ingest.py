@@ -28,6 +28,22 @@ LEVEL_COLUMNS = tuple(f"level_{k}" for k in range(1, 7))
 _NEW_ID_BIT = 1 << 62
 
 
+#: tables stored in patient buckets, so a load rewrites only the buckets it touches
+BUCKETED_TABLES = ("patients", "encounters", "blood_pressures", "blood_sugars", "scheduled_visits", "call_results")
+BUCKET_COL = "_bucket"
+BUCKETS_CONF = "carecohort.table_buckets"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_count(spark) -> int:
+    """Patient buckets of the stored tables (session setting ``carecohort.table_buckets``)."""
+    return int(spark.conf.get(BUCKETS_CONF, None) or DEFAULT_BUCKETS)
+
+
+def patient_bucket(col: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
 def new_id(*cols: Column | str) -> Column:
     """Deterministic id for a new row from its natural key: a 62-bit hash with
     bit 62 set, so it never equals the small serial ids of stored rows."""
@@ -414,7 +430,9 @@ def apply_line_list(t: Tables, rows: DataFrame, materialize=None, parallel: int
     as it is complete (e.g. to write it and read it back), so tables built
     from it (readings from encounters) do not recompute it. Tables that do not
     depend on each other are materialized together (``parallel`` jobs at once).
+    Patient-keyed tables carry ``_bucket``, the patient bucket of each row.
     """
+    buckets = bucket_count(t.spark)
     if materialize is None:
         def materialize(name: str, df: DataFrame) -> DataFrame:
             return df
@@ -440,10 +458,12 @@ def apply_line_list(t: Tables, rows: DataFrame, materialize=None, parallel: int
     done = materialize_all(
         {
             "org_units": org_units,
-            "patients": patients,
-            "encounters": enc.select("id", "patient_id", "encounter_date", "org_unit_id"),
-            "scheduled_visits": sched,
-            "call_results": calls,
+            "patients": patients.withColumn(BUCKET_COL, patient_bucket("patient_id", buckets)),
+            "encounters": enc.select("id", "patient_id", "encounter_date", "org_unit_id").withColumn(
+                BUCKET_COL, patient_bucket("patient_id", buckets)
+            ),
+            "scheduled_visits": sched.withColumn(BUCKET_COL, patient_bucket("patient_id", buckets)),
+            "call_results": calls.withColumn(BUCKET_COL, patient_bucket("patient_id", buckets)),
         },
         materialize,
         parallel,
@@ -454,7 +474,10 @@ def apply_line_list(t: Tables, rows: DataFrame, materialize=None, parallel: int
         with_ids = merged.join(keys, ["patient_id", "encounter_date"])
         old = stored.groupBy("encounter_id").agg(F.min("id").alias("id"))
         return with_ids.join(old, "encounter_id", "left").select(
-            F.coalesce("id", new_id(F.lit("reading"), "encounter_id")).alias("id"), "encounter_id", *cols
+            F.coalesce("id", new_id(F.lit("reading"), "encounter_id")).alias("id"),
+            "encounter_id",
+            *cols,
+            patient_bucket("patient_id", buckets).alias(BUCKET_COL),
         )
 
     done.update(
@@ -479,12 +502,15 @@ def _chains_of(rows: DataFrame) -> DataFrame:
 
 
 def table_counts(spark, paths: dict[str, str]) -> DataFrame:
-    """(table_name, row_count) of written tables, as one lazy union of counts."""
+    """(table_name, row_count) of plain written tables, as one lazy union of counts."""
+    return frame_counts({name: spark.read.parquet(path) for name, path in paths.items()})
+
+
+def frame_counts(frames: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) of the given tables, as one lazy union of counts."""
     parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name, path in paths.items()
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in frames.items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -501,12 +527,36 @@ def load_current(store, base: Tables) -> Tables:
     return base.replace(**frames)
 
 
-def run_ingest(t: Tables, line_list: DataFrame, store, accumulate: bool = False, parallel: int = 4) -> dict[str, str]:
+def stored_touched(store, base: Tables, buckets: list[int], n_buckets: int) -> Tables:
+    """The stored rows of the touched patient buckets only: whole folders from the
+    store when the table is bucketed there, else the base table filtered."""
+    frames = {}
+    for name in BUCKETED_TABLES:
+        if store.exists(name) and store.is_bucketed(name):
+            frames[name] = store.read_buckets(name, buckets)
+        elif store.exists(name):
+            frames[name] = store.read(name)
+        else:
+            frames[name] = base.get(name)
+    enc = frames["encounters"]
+    in_buckets = patient_bucket("patient_id", n_buckets).isin(buckets)
+    for name in ("patients", "encounters", "scheduled_visits", "call_results"):
+        frames[name] = frames[name].filter(in_buckets)
+    enc_ids = enc.filter(in_buckets).select(F.col("id").alias("encounter_id"))
+    for name in ("blood_pressures", "blood_sugars"):
+        frames[name] = frames[name].join(enc_ids, "encounter_id", "left_semi")
+    frames["org_units"] = store.read("org_units") if store.exists("org_units") else base.org_units
+    return base.replace(**frames)
+
+
+def run_ingest(t: Tables, line_list: DataFrame, store, accumulate: bool = False, parallel: int = 4) -> dict[str, DataFrame]:
     """Apply a batch of line-list rows to the tables in ``store`` (or ``t`` for
     tables not yet in the store); quarantine rejects and write the per-file
     audit (added to the earlier batches' rows when ``accumulate``). Accepted
     rows are staged once as a table, which also cuts the lineage before the
-    seven merges. Returns the written table folders."""
+    merges. Only the patient buckets the batch touches are read, merged and
+    written; the other buckets stay as they are. Returns the tables after the
+    load (read back from the store)."""
     from carecohort.plans.line_list import accepted_of, audit_of, rejects_of, typed_rows
 
     store.write("typed_rows", typed_rows(line_list))
@@ -516,13 +566,33 @@ def run_ingest(t: Tables, line_list: DataFrame, store, accumulate: bool = False,
         side = {n: store.read(n).unionByName(df) if store.exists(n) else df for n, df in side.items()}
     side["staged_rows"] = stage_accepted(accepted_of(typed))
     spark = typed.sparkSession
-    paths: dict[str, str] = {}
+    n_buckets = bucket_count(spark)
+
+    def write_plain(name: str, df: DataFrame) -> DataFrame:
+        return spark.read.parquet(store.write(name, df))
+
+    rows = materialize_all(side, write_plain, parallel)["staged_rows"]
+    # the touched buckets: at most the bucket count, so a small list on the driver
+    touched = sorted(r[0] for r in rows.select(patient_bucket("patient_id", n_buckets)).distinct().collect())
+    current = stored_touched(store, t, touched, n_buckets)
 
     def materialize(name: str, df: DataFrame) -> DataFrame:
-        paths[name] = store.write(name, df)
-        return spark.read.parquet(paths[name])
+        if name not in BUCKETED_TABLES:
+            return write_plain(name, df)
+        if store.exists(name) and store.is_bucketed(name):
+            store.write_buckets(name, df, BUCKET_COL, touched)
+        else:
+            # first load into the store: the untouched rows of the base table join the touched ones
+            rest = t.get(name)
+            if name in ("blood_pressures", "blood_sugars"):
+                # readings whose encounter is unknown belong to no patient and are not kept
+                enc = t.encounters.select(F.col("id").alias("encounter_id"), "patient_id")
+                rest = rest.join(enc, "encounter_id").withColumn(BUCKET_COL, patient_bucket("patient_id", n_buckets)).drop("patient_id")
+            else:
+                rest = rest.withColumn(BUCKET_COL, patient_bucket("patient_id", n_buckets))
+            rest = rest.filter(~F.col(BUCKET_COL).isin(touched))
+            store.write_buckets(name, df.unionByName(rest.select(*df.columns)), BUCKET_COL, [])
+        return store.read_buckets(name, touched)
 
-    rows = materialize_all(side, materialize, parallel)["staged_rows"]
-    current = load_current(store, t)
     apply_line_list(current, rows, materialize, parallel)
-    return {name: paths[name] for name in CLINICAL_ORDER}
+    return {name: store.read(name) for name in CLINICAL_ORDER}

@@ -26,8 +26,9 @@ from carecohort.functions.dates import index_of_date, month_index, month_of_inde
 from carecohort.operators.encounters import PATIENT_MONTH_EVENTS, patient_month_events
 from carecohort.operators.spine import spine_indexes
 from carecohort.plans import cohort, dm, htn, overdue
-from carecohort.plans.ingest import CLINICAL_ORDER, apply_line_list, encounter_writes, stage_rows
+from carecohort.plans.ingest import CLINICAL_ORDER, encounter_writes, run_ingest, stage_rows
 from carecohort.plans.line_list import accepted_rows, clean_rows
+from carecohort.sources.line_list import as_line_list
 from carecohort.sources.store import TableStore
 from carecohort.tables import Tables
 
@@ -275,20 +276,18 @@ def refresh(t: Tables, line_list: DataFrame, as_of: dt.date, root: str) -> tuple
     deliveries = line_list.select("source_file", "uploaded_at").distinct()
     applied = store.read("applied_deliveries") if store.exists("applied_deliveries") else None
     new_deliveries = deliveries if applied is None else deliveries.join(applied, ["source_file", "uploaded_at"], "left_anti")
-    store.write("pending_line_list", line_list.join(new_deliveries, ["source_file", "uploaded_at"], "left_semi"))
+    # positions in the delivered files are taken before the rows are copied
+    src = as_line_list(line_list)
+    store.write("pending_line_list", src.join(new_deliveries, ["source_file", "uploaded_at"], "left_semi"))
     pending = store.read("pending_line_list")
     if pending.isEmpty():
         return pubs, folder
 
     current = t.replace(**{n: store.read(n) for n in CLINICAL_ORDER if store.exists(n)})
     store.write("affected_months", affected_months(current, pending, as_of))
-    store.write("staged_rows", stage_rows(pending))
-    staged = store.read("staged_rows")
+    staged = stage_rows(pending)
     store.write("affected_buckets", staged.select(patient_bucket().cast("string").alias("part")).distinct())
-    updated = apply_line_list(current, staged)
-    for name in CLINICAL_ORDER:
-        store.write(name, updated[name])
-    after = t.replace(**{n: store.read(n) for n in CLINICAL_ORDER})
+    after = t.replace(**run_ingest(t, pending, store))
     after = with_staged_events(after, f"{root}/_work/{uuid.uuid4().hex[:12]}")
 
     views = compute_views(after, as_of)

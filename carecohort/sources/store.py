@@ -8,16 +8,26 @@ version or the new one, never a partial write. A failed or lost writer leaves
 an uncommitted folder that readers ignore and that the next write skips over.
 Old versions are kept (time travel and rollback); nothing here deletes data.
 
+Large keyed tables can be stored in buckets (``write_buckets``): a version then
+holds only the bucket folders that changed, and its manifest names, for every
+bucket, the folder holding it (in this version or an earlier one). A load that
+touches few buckets rewrites only those, and readers of a few buckets
+(``read_buckets``) open only their folders.
+
 The folder can be any Hadoop file system path the cluster shares.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SUCCESS = "_SUCCESS"
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "bucket int, path string, schema_json string"
 
 
 class TableStore:
@@ -55,20 +65,72 @@ class TableStore:
         v = self.versions(table)
         return f"{self.root}/{table}/{v[-1]}" if v else None
 
+    def _exists(self, path: str) -> bool:
+        fs, p = self._fs_path(path)
+        return bool(fs.exists(p))
+
+    def _manifest(self, version_path: str) -> list | None:
+        if not self._exists(f"{version_path}/{MANIFEST}"):
+            return None
+        # one row per bucket: metadata, bounded by the bucket count
+        return self.spark.read.parquet(f"{version_path}/{MANIFEST}").collect()
+
+    def is_bucketed(self, table: str) -> bool:
+        path = self.current_path(table)
+        return path is not None and self._exists(f"{path}/{MANIFEST}")
+
     def read(self, table: str) -> DataFrame:
         path = self.current_path(table)
         if path is None:
             raise FileNotFoundError(f"no committed version of table {table!r} under {self.root}")
-        return self.spark.read.parquet(path)
-
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the new current version of ``table``; returns its folder."""
+        manifest = self._manifest(path)
+        if manifest is None:
+            return self.spark.read.parquet(path)
+        return self._read_manifest(manifest, None)
+
+    def read_buckets(self, table: str, buckets: list[int]) -> DataFrame:
+        """The rows of the given buckets of a bucketed table (only their folders are read)."""
+        manifest = self._manifest(self.current_path(table))
+        return self._read_manifest(manifest, set(buckets))
+
+    def _read_manifest(self, manifest: list, buckets: set | None) -> DataFrame:
+        schema = StructType.fromJson(json.loads(manifest[0]["schema_json"]))
+        paths = sorted(r["path"] for r in manifest if r["path"] and (buckets is None or r["bucket"] in buckets))
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _new_version(self, table: str) -> str:
         base = f"{self.root}/{table}"
         existing = [v for v in self._children(base) if v.startswith("v")]
         seq = max((int(v[1:7]) for v in existing if v[1:7].isdigit()), default=0) + 1
-        path = f"{base}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
+        return f"{base}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
+
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the new current version of ``table``; returns its folder."""
+        path = self._new_version(table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
+
+    def write_buckets(self, table: str, df: DataFrame, bucket_col: str, replaced: list[int]) -> str:
+        """New version of a bucketed table: ``df`` holds all rows of the ``replaced``
+        buckets (column ``bucket_col``); other buckets keep their earlier folders."""
+        path = self._new_version(table)
+        previous = self.current_path(table)
+        old = (self._manifest(previous) or []) if previous else []
+        data = df.drop(bucket_col)
+        schema = data.schema.json()
+        df.repartition(bucket_col).write.mode("errorifexists").partitionBy(bucket_col).parquet(f"{path}/data")
+        entries = [(r["bucket"], r["path"], schema) for r in old if r["path"] and r["bucket"] not in set(replaced)]
+        prefix = f"{bucket_col}="
+        for child in self._children(f"{path}/data"):
+            if child.startswith(prefix):
+                entries.append((int(child[len(prefix):]), f"{path}/data/{child}", schema))
+        entries.append((-1, None, schema))
+        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{path}/{MANIFEST}")
+        fs, p = self._fs_path(f"{path}/{SUCCESS}")
+        fs.create(p, False).close()
+        return path

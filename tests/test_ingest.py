@@ -126,3 +126,21 @@ def test_new_ids_are_stable_and_disjoint_from_serials(spark):
     ids = [r[0] for r in df.select(ing.new_id("k", "p")).collect()]
     assert all(i >= 2**62 for i in ids) and len(set(ids)) == 2
     assert ids == [r[0] for r in df.select(ing.new_id("k", "p")).collect()]
+
+
+def test_a_small_load_rewrites_only_its_buckets(spark, sf0001, scratch_dir):
+    t = load_tables(spark, sf0001)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="buckets-", dir=scratch_dir))
+    first_rows = t.line_list.filter("uploaded_at < '2024-01-01'")
+    run_ingest(t, first_rows, store)
+    before = {r.bucket: r.path for r in spark.read.parquet(f"{store.current_path('encounters')}/_manifest").collect() if r.path}
+    one_file = t.line_list.select("source_file").filter("uploaded_at >= '2024-01-01'").first()[0]
+    small = t.line_list.filter(t.line_list.source_file == one_file)
+    run_ingest(t, small, store)
+    after = {r.bucket: r.path for r in spark.read.parquet(f"{store.current_path('encounters')}/_manifest").collect() if r.path}
+    kept = [b for b in after if before.get(b) == after[b]]
+    assert kept and len(kept) < len(after)  # most buckets are carried over, the touched ones rewritten
+    # and the tables equal a load of both parts in one go
+    together = TableStore(spark, tempfile.mkdtemp(prefix="together-", dir=scratch_dir))
+    run_ingest(t, first_rows.unionByName(small), together)
+    assert _snapshot(store) == _snapshot(together)
