@@ -26,8 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SUCCESS = "_SUCCESS"
-MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "bucket int, path string, schema_json string"
+MANIFEST = "_manifest.json"
 
 
 class TableStore:
@@ -69,11 +68,26 @@ class TableStore:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
-    def _manifest(self, version_path: str) -> list | None:
-        if not self._exists(f"{version_path}/{MANIFEST}"):
+    def _manifest(self, version_path: str) -> dict | None:
+        """The version's manifest: {"schema": ..., "parts": [[bucket, path], ...]}.
+        Metadata only (one entry per bucket), read through the file system API."""
+        fs, p = self._fs_path(f"{version_path}/{MANIFEST}")
+        if not fs.exists(p):
             return None
-        # one row per bucket: metadata, bounded by the bucket count
-        return self.spark.read.parquet(f"{version_path}/{MANIFEST}").collect()
+        jvm = self.spark.sparkContext._jvm
+        stream = fs.open(p)
+        try:
+            return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _write_manifest(self, version_path: str, manifest: dict) -> None:
+        fs, p = self._fs_path(f"{version_path}/{MANIFEST}")
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(json.dumps(manifest).encode("utf-8")))
+        finally:
+            out.close()
 
     def is_bucketed(self, table: str) -> bool:
         path = self.current_path(table)
@@ -93,9 +107,9 @@ class TableStore:
         manifest = self._manifest(self.current_path(table))
         return self._read_manifest(manifest, set(buckets))
 
-    def _read_manifest(self, manifest: list, buckets: set | None) -> DataFrame:
-        schema = StructType.fromJson(json.loads(manifest[0]["schema_json"]))
-        paths = sorted(r["path"] for r in manifest if r["path"] and (buckets is None or r["bucket"] in buckets))
+    def _read_manifest(self, manifest: dict, buckets: set | None) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        paths = sorted(path for bucket, path in manifest["parts"] if buckets is None or bucket in buckets)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -120,17 +134,16 @@ class TableStore:
         buckets (column ``bucket_col``); other buckets keep their earlier folders."""
         path = self._new_version(table)
         previous = self.current_path(table)
-        old = (self._manifest(previous) or []) if previous else []
-        data = df.drop(bucket_col)
-        schema = data.schema.json()
+        old = (self._manifest(previous) or {"parts": []}) if previous else {"parts": []}
+        schema = json.loads(df.drop(bucket_col).schema.json())
         df.repartition(bucket_col).write.mode("errorifexists").partitionBy(bucket_col).parquet(f"{path}/data")
-        entries = [(r["bucket"], r["path"], schema) for r in old if r["path"] and r["bucket"] not in set(replaced)]
+        gone = set(replaced)
+        parts = [[b, p] for b, p in old["parts"] if b not in gone]
         prefix = f"{bucket_col}="
         for child in self._children(f"{path}/data"):
             if child.startswith(prefix):
-                entries.append((int(child[len(prefix):]), f"{path}/data/{child}", schema))
-        entries.append((-1, None, schema))
-        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{path}/{MANIFEST}")
+                parts.append([int(child[len(prefix):]), f"{path}/data/{child}"])
+        self._write_manifest(path, {"schema": schema, "parts": sorted(parts)})
         fs, p = self._fs_path(f"{path}/{SUCCESS}")
         fs.create(p, False).close()
         return path

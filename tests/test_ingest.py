@@ -133,11 +133,11 @@ def test_a_small_load_rewrites_only_its_buckets(spark, sf0001, scratch_dir):
     store = TableStore(spark, tempfile.mkdtemp(prefix="buckets-", dir=scratch_dir))
     first_rows = t.line_list.filter("uploaded_at < '2024-01-01'")
     run_ingest(t, first_rows, store)
-    before = {r.bucket: r.path for r in spark.read.parquet(f"{store.current_path('encounters')}/_manifest").collect() if r.path}
+    before = dict(map(tuple, store._manifest(store.current_path("encounters"))["parts"]))
     one_file = t.line_list.select("source_file").filter("uploaded_at >= '2024-01-01'").first()[0]
     small = t.line_list.filter(t.line_list.source_file == one_file)
     run_ingest(t, small, store)
-    after = {r.bucket: r.path for r in spark.read.parquet(f"{store.current_path('encounters')}/_manifest").collect() if r.path}
+    after = dict(map(tuple, store._manifest(store.current_path("encounters"))["parts"]))
     kept = [b for b in after if before.get(b) == after[b]]
     assert kept and len(kept) < len(after)  # most buckets are carried over, the touched ones rewritten
     # and the tables equal a load of both parts in one go
