@@ -61,14 +61,6 @@ def index_of_date(d: dt.date) -> int:
     return d.year * 12 + d.month - 1
 
 
-def add_months_ts(ts: Column | str, months: int) -> Column:
-    """Timestamp plus a number of months, clamped at month end (as SQL intervals do)."""
-    return _col(ts) + F.expr(f"INTERVAL {int(months)} MONTHS")
-
-
-def midnight(d: Column | str) -> Column:
-    """A DATE as a timestamp without time zone at 00:00."""
-    return _col(d).cast("timestamp_ntz")
 
 
 def parse_text_date(c: Column | str, formats: tuple[str, ...] = LINE_LIST_DATE_FORMATS) -> Column:

@@ -518,14 +518,6 @@ def frame_counts(frames: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def load_current(store, base: Tables) -> Tables:
-    """Tables as of the store's latest committed versions, else the base tables."""
-    frames = {}
-    for name in CLINICAL_ORDER:
-        if store.exists(name):
-            frames[name] = store.read(name)
-    return base.replace(**frames)
-
 
 def stored_touched(store, base: Tables, buckets: list[int], n_buckets: int) -> Tables:
     """The stored rows of the touched patient buckets only: whole folders from the
