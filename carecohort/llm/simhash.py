@@ -90,44 +90,58 @@ def _within_radius(sure: np.ndarray, words: np.ndarray, planes: np.ndarray, radi
     return near
 
 
-def near_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions (i, j) with left[i] and right[j] within the radius, in bounded portions."""
-    lanes = -len(right) % BITS
-    padded = np.concatenate([right, np.zeros(lanes, np.uint64)])
-    bits = np.unpackbits(padded.view(np.uint8), bitorder="little").reshape(-1, BITS)
+def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each i, ``counts[i]`` entries: (i, 0), (i, 1), ..."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def near_pairs(
+    left: np.ndarray, left_bucket: np.ndarray, right: np.ndarray, right_bucket: np.ndarray, radius: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions (i, j) of fingerprints of one bucket, left[i] and right[j], within the radius, in bounded portions.
+
+    Both sides are sorted by bucket. Every bucket's right side starts a new machine word.
+    """
+    buckets, first, size = np.unique(right_bucket, return_index=True, return_counts=True)
+    words = -(-size // BITS)
+    start = np.cumsum(words) - words
+    _, rank = _spread(size)
+    lane = np.repeat(start * BITS, size) + rank
+    member = np.full(int(words.sum()) * BITS, -1)
+    member[lane] = np.arange(len(right))
+    bits = np.unpackbits(right[member].view(np.uint8), bitorder="little").reshape(-1, BITS)
     planes = np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").view("<u8")
-    n_words = planes.shape[1]
-    step = max(1, CHUNK // n_words)
-    for at in range(0, len(left), step):
-        part = left[at : at + step]
-        near = _within_radius(np.repeat(part, n_words), np.tile(np.arange(n_words), len(part)), planes, radius)
-        hit = np.nonzero(near)[0]
-        lane = np.unpackbits(near[hit].view(np.uint8), bitorder="little").reshape(-1, BITS)
-        row, bit = np.nonzero(lane)
-        i, j = at + hit[row] // n_words, (hit[row] % n_words) * BITS + bit
-        real = j < len(right)
-        yield i[real], j[real]
+
+    at = np.searchsorted(buckets, left_bucket)
+    met = buckets[at.clip(max=len(buckets) - 1)] == left_bucket
+    todo = np.cumsum(np.where(met, words[at.clip(max=len(buckets) - 1)], 0))
+    low = 0
+    while low < len(left):
+        high = max(low + 1, int(np.searchsorted(todo, (todo[low - 1] if low else 0) + CHUNK)))
+        part = np.flatnonzero(met[low:high]) + low
+        owner, step = _spread(words[at[part]])
+        i, word = part[owner], start[at[part]][owner] + step
+        near = _within_radius(left[i], word, planes, radius)
+        hit = np.flatnonzero(near)
+        row, bit = np.nonzero(np.unpackbits(near[hit].view(np.uint8), bitorder="little").reshape(-1, BITS))
+        j = member[word[hit[row]] * BITS + bit]
+        yield i[hit[row]][j >= 0], j[j >= 0]
+        low = high
 
 
 def _compare_buckets(radius: int):
-    """Links inside the buckets of a partition sorted by bucket, as (node, root) of each bucket's own components."""
+    """Links inside the buckets of a partition sorted by bucket, as (node, root) of their connected components."""
 
     def links(bucket: np.ndarray, side: np.ndarray, value: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
-        found_a, found_b = [], []
-        edges = np.flatnonzero(np.diff(bucket, prepend=bucket[0] - 1 if len(bucket) else 0))
-        for lo, hi in zip(edges, [*edges[1:], len(bucket)]):
-            left = np.flatnonzero(side[lo:hi] != 2) + lo
-            right = np.flatnonzero(side[lo:hi] != 1) + lo
-            a, b = [], []
-            for i, j in near_pairs(value[left], value[right], radius):
-                # equal parts of one bucket see each link twice; roots suffice, so every portion is contracted at once
-                one, root = local_roots(node[left[i]], node[right[j]])
-                a.append(one[one != root]), b.append(root[one != root])
-            if a:
-                one, root = local_roots(np.concatenate(a), np.concatenate(b))
-                found_a.append(one[one != root]), found_b.append(root[one != root])
-        join = lambda parts: np.concatenate(parts) if parts else np.empty(0, np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(join(found_a)), pa.array(join(found_b))], ["a", "b"])
+        left, right = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
+        ends = [np.empty((2, 0), np.int64)]
+        if len(left) and len(right):
+            for i, j in near_pairs(value[left], bucket[left], value[right], bucket[right], radius):
+                # roots keep all that components need, so every portion shrinks before the next is compared
+                ends.append(np.stack(local_roots(node[left[i]], node[right[j]])))
+        one, root = local_roots(*np.concatenate(ends, 1))
+        return pa.RecordBatch.from_arrays([pa.array(one[one != root]), pa.array(root[one != root])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
