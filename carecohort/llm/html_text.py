@@ -35,6 +35,8 @@ BESIDE_WORDS = re.compile(
     re.I,
 )
 MAIN = frozenset(("article", "main"))
+#: A tag that the end of the page cuts off; the parser would take it for text.
+CUT_OFF_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 
 FEATURES = ("words", "link density", "words before", "density before", "words after", "density after", "beside", "place")
 #: Labelled blocks: the features in order, then 1 for article text. ``place`` is 1 inside an article, 0 on a page that
@@ -155,7 +157,7 @@ class _Blocks(HTMLParser):
 def blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
     """(text, words, linked words, beside, in article) of every text block, in page order."""
     parser = _Blocks()
-    parser.feed(html)
+    parser.feed(CUT_OFF_TAG.sub("", html))
     parser.close()
     parser.end_block()
     return parser.blocks
