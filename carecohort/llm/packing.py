@@ -4,7 +4,7 @@ Only the histogram of piece lengths (at most one count per length) decides the
 packing. It is a covering linear program over configurations, the multisets of
 lengths that fit one sequence. Multiplicative weights solve it: each round a
 knapsack dynamic program finds the configuration worth most under the current
-weights, and the lengths it covers lose weight. Half of the fractional solution
+weights, and the lengths it covers lose weight. A quarter of the fractional solution
 is rounded to whole sequences and best fit places what is left. The plan says how
 many sequences have each configuration; pieces then find their places by their
 rank among those of the same length, so the rows never leave the cluster.
@@ -29,7 +29,7 @@ from carecohort.llm.tokens import TextTokenizer
 ROUNDS = 200
 RATE = 0.5
 #: Share of the fractional solution turned into whole sequences; best fit needs some pieces of every length.
-ROUNDED_SHARE = 0.5
+ROUNDED_SHARE = 0.25
 #: Rows of equal length that one task ranks.
 RANKED_TOGETHER = 2000
 
