@@ -124,7 +124,7 @@ def patient_month_snapshot(
     """Patient-month snapshot since registration, written partitioned by ref_month and read back."""
     snap = _asof.patient_month_snapshot(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
     store = TableStore(spark, output_dir or new_run_dir(spark, "patient_month_snapshot"))
-    path = store.write("patient_month_snapshot", snap.repartition("ref_month"), partition_by=["ref_month"])
+    path = store.write("patient_month_snapshot", snap.hint("rebalance", "ref_month"), partition_by=["ref_month"])
     return spark.read.parquet(path).select(*snap.columns)
 
 

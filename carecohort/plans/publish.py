@@ -119,8 +119,8 @@ class Publications:
         """Write ``df`` split into parts; return manifest entries (view, part, path, schema)."""
         part = F.col("ref_month").cast("string") if name in MONTHLY_VIEWS else patient_bucket().cast("string")
         target = f"{folder}/{name}"
-        # one task per part, so each part folder holds one file per write
-        df.withColumn("_part", part).repartition("_part").write.mode("errorifexists").partitionBy("_part").parquet(target)
+        # balanced by size: a large part is written by several tasks, small ones share a task
+        df.withColumn("_part", part).hint("rebalance", "_part").write.mode("errorifexists").partitionBy("_part").parquet(target)
         schema = df.schema.json()
         entries = [(name, None, None, schema)]
         for child in self._fs._children(target):

@@ -136,7 +136,8 @@ class TableStore:
         previous = self.current_path(table)
         old = (self._manifest(previous) or {"parts": []}) if previous else {"parts": []}
         schema = json.loads(df.drop(bucket_col).schema.json())
-        df.repartition(bucket_col).write.mode("errorifexists").partitionBy(bucket_col).parquet(f"{path}/data")
+        # balanced by size: a large bucket is written by several tasks, small ones share a task
+        df.hint("rebalance", bucket_col).write.mode("errorifexists").partitionBy(bucket_col).parquet(f"{path}/data")
         gone = set(replaced)
         parts = [[b, p] for b, p in old["parts"] if b not in gone]
         prefix = f"{bucket_col}="
