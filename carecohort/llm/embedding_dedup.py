@@ -33,7 +33,7 @@ BLOCK = 4096
 #: Estimated distances held in memory at once.
 CHUNK = 1 << 20
 #: How far a link may lean towards another list, in standard deviations of a random direction.
-LEAN = 5.0
+LEAN = 2.5
 
 
 def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -86,7 +86,7 @@ class Quantisers:
 def fit(sample: np.ndarray, rows: int) -> Quantisers:
     """Quantisers from unit vectors; the number of lists follows the square root of the number of rows."""
     rng = np.random.default_rng(3)
-    lists = centres_of(sample, int(np.clip(rows**0.5 / 4, 1, 2048)), rng)
+    lists = centres_of(sample, int(np.clip(rows**0.5, 1, 2048)), rng)
     shell = Quantisers(lists, np.empty(0))
     parts = shell.split(sample - lists[nearest(sample, lists)])
     codes = [centres_of(parts[:, s], 256, rng) for s in range(SUBSPACES)]
