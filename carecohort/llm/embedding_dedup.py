@@ -142,11 +142,14 @@ def _compare(q: Quantisers, width: int, cosine: float):
         query, node, copies = (column(n).to_numpy(zero_copy_only=False) for n in ("query", "node", "copies"))
         unit = _unit(_matrix(column("vector"), width))
         asks, member = np.flatnonzero(query), np.flatnonzero(~query)
+        if not len(asks) or not len(member):  # one side of a pair of blocks may be empty
+            return pa.table({name: np.empty(0, np.int64) for name in ("node", "links", "root")})
         centre = q.lists[table["list"][0].as_py()]
         codes, lost = q.encode(unit[member] - centre)
         ends, counts = [np.empty((2, 0), np.int64)], np.zeros(len(query), np.int64)
-        for at in range(0, len(asks), max(1, CHUNK // max(1, len(member)))):
-            part = asks[at : at + max(1, CHUNK // max(1, len(member)))]
+        step = max(1, CHUNK // len(member))
+        for at in range(0, len(asks), step):
+            part = asks[at : at + step]
             rest = q.split(unit[part] - centre)
             table_of = ((rest[:, :, None] - q.codes[None]) ** 2).sum(3)
             estimate = sum(table_of[:, s].take(codes[:, s], axis=1) for s in range(SUBSPACES))
@@ -161,11 +164,8 @@ def _compare(q: Quantisers, width: int, cosine: float):
             ends.append(np.stack([n, r]))
         found, root = local_roots(*np.concatenate(ends, 1))
         order = np.argsort(node[asks])
-        place = np.searchsorted(node[asks], found, sorter=order).clip(max=max(0, len(asks) - 1))
-        links = np.zeros(len(found), np.int64)
-        if len(asks):
-            at = asks[order[place]]
-            links = np.where(node[at] == found, counts[at], 0)
+        at = asks[order[np.searchsorted(node[asks], found, sorter=order).clip(max=len(asks) - 1)]]
+        links = np.where(node[at] == found, counts[at], 0)
         return pa.table({"node": found, "links": links, "root": root})
 
     return run

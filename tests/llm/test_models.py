@@ -97,7 +97,9 @@ def test_page_text_is_the_article(spark):
     assert got == {1: "Title & more\nFirst boldtext line\nSecond para\none\ntwo\nLast.", 2: "", 3: "", 4: "cut off"}
 
 
-def test_embedding_links_equal_all_cosines(spark):
+@pytest.mark.parametrize("block", [embedding_dedup.BLOCK, 3])  # tiny blocks leave some pairs of blocks one-sided
+def test_embedding_links_equal_all_cosines(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", block)
     rng = np.random.default_rng(4)
     base = rng.normal(size=(300, 16))
     vectors = np.concatenate([base, base[:80] * 3 + rng.normal(size=(80, 16)) * 0.3, base[:5]])
