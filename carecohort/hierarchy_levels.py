@@ -46,6 +46,11 @@ def hierarchy_levels(spark: SparkSession, levels=HIERARCHY_LEVELS) -> DataFrame:
     return spark.createDataFrame(list(levels), LEVELS_SCHEMA)
 
 
+def configured_levels(spark: SparkSession) -> DataFrame:
+    """The levels that line-list sheets name, as every ingestion run stores them."""
+    return hierarchy_levels(spark, HIERARCHY_LEVELS[: len(LINE_LIST_LEVELS)])
+
+
 def sync_levels(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert level rows by ``level``: incoming names overwrite, other levels stay."""
     kept = current.join(incoming.select("level"), "level", "left_anti")

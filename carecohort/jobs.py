@@ -30,7 +30,11 @@ from carecohort.plans import overdue as _overdue
 from carecohort.plans import patients as _patients
 from carecohort.plans import publish as _publish
 from carecohort.plans import readings as _readings
+from carecohort.plans import upload_quality as _uploads
+from carecohort.hierarchy_levels import configured_levels, sync_levels
+from carecohort.sources import sheets as _sheets
 from carecohort.sources.store import TableStore
+from carecohort.streaming.line_list_stream import start_line_list_stream
 from carecohort.tables import load_tables
 
 AsOf = dt.date | str | None
@@ -305,9 +309,13 @@ def ingest_audit_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _line_list.audit_by_file(load_tables(spark, tables_dir).line_list)
 
 
-def line_list_org_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Units named by accepted line-list rows, matched to stored units."""
-    return _ingest.line_list_org_units(load_tables(spark, tables_dir))
+def line_list_org_units(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Units named by accepted line-list rows, matched to stored units; new ones are added to the written unit table."""
+    t = load_tables(spark, tables_dir)
+    store = TableStore(spark, output_dir or new_run_dir(spark, "line_list_org_units"))
+    units = spark.read.parquet(store.write("line_list_org_units", _ingest.line_list_org_units(t)))
+    store.write("org_units", _ingest.merged_org_units(units, t.org_units)[0])
+    return units
 
 
 def line_list_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -485,3 +493,55 @@ def dm_indicator_measures(spark: SparkSession, tables_dir: str, as_of: AsOf = No
 def cohort_status_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarterly cohort status percentages per unit."""
     return _cohort.cohort_status_rates(load_tables(spark, tables_dir))
+
+
+def read_uploaded_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of uploaded sheets as line-list columns, each sheet read by its own header row."""
+    return _sheets.sheet_table(load_tables(spark, tables_dir).sheet_rows)
+
+
+def sync_hierarchy_levels(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored level table with the names of the line-list levels brought up to date (written as a table)."""
+    store = TableStore(spark, output_dir or new_run_dir(spark, "sync_hierarchy_levels"))
+    levels = sync_levels(load_tables(spark, tables_dir).hierarchy_levels, configured_levels(spark))
+    return spark.read.parquet(store.write("hierarchy_levels", levels.withColumn("level", levels["level"].cast("long"))))
+
+
+def _stream(spark: SparkSession, tables_dir: str, table: str, output_dir: str | None, job: str) -> TableStore:
+    """Apply what has arrived in a table's folder since the last run with the same ``output_dir``."""
+    root = output_dir or new_run_dir(spark, job)
+    t = load_tables(spark, tables_dir)
+    start_line_list_stream(spark, f"{tables_dir}/{table}.parquet", t, f"{root}/tables", f"{root}/checkpoint", table).awaitTermination()
+    return TableStore(spark, f"{root}/tables")
+
+
+def stream_ingest_line_list(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingestion of the line list as a file stream; row counts of the clinical tables."""
+    store = _stream(spark, tables_dir, "line_list", output_dir, "stream_ingest_line_list")
+    return _ingest.frame_counts({name: store.read(name) for name in _ingest.CLINICAL_ORDER})
+
+
+def stream_uploaded_sheets(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingestion of uploaded sheets as a file stream; every visit with its unit path and readings."""
+    store = _stream(spark, tables_dir, "sheet_rows", output_dir, "stream_uploaded_sheets")
+    return _ingest.visits_with_readings(store)
+
+
+def overdue_patients_days_overdue(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The overdue list with the days since the missed scheduled visit."""
+    return _overdue.overdue_patients_days_overdue(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+def facility_access_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facilities that each user may see, with or without patient lists."""
+    return _access.facility_access_grants(load_tables(spark, tables_dir))
+
+
+def facility_monthly_uploads(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Uploads per facility and month, silent months included."""
+    return _uploads.facility_monthly_uploads(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+def patient_identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient ids whose uploaded rows describe different people."""
+    return _uploads.patient_identity_conflicts(load_tables(spark, tables_dir))

@@ -97,6 +97,30 @@ def user_landing_scope(t: Tables) -> DataFrame:
     )
 
 
+def facility_access_grants(t: Tables) -> DataFrame:
+    """What each user may see: one row per granted facility, or one with a NULL facility for all of them.
+
+    The rows grow with users and their teams, not with users times units; a
+    dashboard reads one user's grants and filters by them. ``patient_lists``
+    tells whether the grant covers patient lists or charts only.
+    """
+    name = F.col("team_name")
+    lists, charts = name.startswith(PATIENTS_TEAM_PREFIX), name.startswith(AGGREGATED_TEAM_PREFIX)
+    every = name.endswith(ALL_FACILITIES_SUFFIX)
+    slug = F.when(lists, F.substring(name, len(PATIENTS_TEAM_PREFIX) + 1, 1 << 20))
+    slug = slug.otherwise(F.substring(name, len(AGGREGATED_TEAM_PREFIX) + 1, 1 << 20))
+    teams = _user_teams(t).where(every | lists | charts).select(
+        "user_id", every.alias("every"), lists.alias("lists"), F.when(~every & (slug != ""), slug).alias("slug")
+    )
+    units = t.org_units.where(F.col("level") == FACILITY_LEVEL).groupBy(facility_slug("name").alias("slug")).agg(
+        F.min("id").alias("facility_id")
+    )
+    by_team = _users(t).join(teams, "user_id").join(units, "slug", "left").where("every or facility_id is not null")
+    by_team = by_team.select("user_id", "facility_id", (F.coalesce("is_admin", F.lit(False)) | F.col("lists")).alias("lists"))
+    admins = _users(t).where("is_admin").select("user_id", F.lit(None).cast("long").alias("facility_id"), F.lit(True).alias("lists"))
+    return by_team.unionByName(admins).groupBy("user_id", "facility_id").agg(F.max("lists").alias("patient_lists"))
+
+
 def _global_pairs(users: DataFrame, items: DataFrame, item_key: str) -> DataFrame:
     """Every (user, item) pair, as an equi-join on an item bucket."""
     b = F.pmod(F.xxhash64(F.col(item_key)), F.lit(PAIR_BUCKETS))

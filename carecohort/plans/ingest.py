@@ -13,13 +13,13 @@ yields the same ids and the same tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecohort.functions.text import is_death_call
+from carecohort.hierarchy_levels import configured_levels, hierarchy_levels, sync_levels
 from carecohort.operators.closure import END_LOOP, END_ROOT, ancestor_paths
+from carecohort.operators.lookup import lookup_table
 from carecohort.plans.line_list import accepted_rows, clean_rows, file_order
 from carecohort.tables import Tables
 
@@ -31,6 +31,8 @@ _NEW_ID_BIT = 1 << 62
 #: tables stored in patient buckets, so a load rewrites only the buckets it touches
 BUCKETED_TABLES = ("patients", "encounters", "blood_pressures", "blood_sugars", "scheduled_visits", "call_results")
 BUCKET_COL = "_bucket"
+#: quarantine and audit rows are stored by the load that wrote them, so a repeated load replaces its own
+BATCH_COL = "_batch"
 BUCKETS_CONF = "carecohort.table_buckets"
 DEFAULT_BUCKETS = 64
 
@@ -132,17 +134,6 @@ def build_org_units(chains: DataFrame, org_units: DataFrame) -> tuple[DataFrame,
 
 # --------------------------------------------------------------------------- rows
 
-@dataclass
-class Staged:
-    """Accepted rows with their chain path and file-order key, ready to merge."""
-
-    rows: DataFrame
-
-    @staticmethod
-    def from_tables(t: Tables) -> "Staged":
-        return Staged(stage_rows(t.line_list))
-
-
 def stage_rows(line_list: DataFrame) -> DataFrame:
     return stage_accepted(accepted_rows(clean_rows(line_list)))
 
@@ -357,12 +348,12 @@ def merge_call_results(rows: DataFrame, calls: DataFrame, unit_paths: DataFrame)
 
 def line_list_patients(t: Tables) -> DataFrame:
     rows = stage_rows(t.line_list)
-    return merge_patients(rows, t.patients, org_unit_paths(t.org_units)).drop("org_unit_id")
+    return merge_patients(rows, t.patients, lookup_table(org_unit_paths(t.org_units))).drop("org_unit_id")
 
 
 def line_list_encounters(t: Tables) -> DataFrame:
     writes = encounter_writes(stage_rows(t.line_list))
-    return merge_encounters(writes, t.encounters, org_unit_paths(t.org_units)).select(
+    return merge_encounters(writes, t.encounters, lookup_table(org_unit_paths(t.org_units))).select(
         "patient_id", "encounter_date", "org_path"
     )
 
@@ -379,14 +370,14 @@ def line_list_blood_sugars(t: Tables) -> DataFrame:
 
 def line_list_scheduled_visits(t: Tables) -> DataFrame:
     rows = stage_rows(t.line_list)
-    return merge_scheduled_visits(rows, t.scheduled_visits, org_unit_paths(t.org_units)).select(
+    return merge_scheduled_visits(rows, t.scheduled_visits, lookup_table(org_unit_paths(t.org_units))).select(
         "patient_id", "scheduled_date", "org_path"
     )
 
 
 def line_list_call_results(t: Tables) -> DataFrame:
     rows = stage_rows(t.line_list)
-    return merge_call_results(rows, t.call_results, org_unit_paths(t.org_units)).select(
+    return merge_call_results(rows, t.call_results, lookup_table(org_unit_paths(t.org_units))).select(
         "patient_id", "call_date", "result_type", "removed_reason", "org_path"
     )
 
@@ -436,10 +427,10 @@ def apply_line_list(t: Tables, rows: DataFrame, materialize=None, parallel: int
     if materialize is None:
         def materialize(name: str, df: DataFrame) -> DataFrame:
             return df
-    unit_paths = org_unit_paths(t.org_units).persist()
+    unit_paths = lookup_table(org_unit_paths(t.org_units))
     units = match_units(chain_units(_chains_of(rows)), unit_paths)
     org_units, path_ids = merged_org_units(units, t.org_units)
-    path_ids = path_ids.persist()
+    path_ids = lookup_table(path_ids)
 
     patients = merge_patients(rows, t.patients, unit_paths)
     patients = patients.withColumn("new_path", F.when(F.col("org_unit_id").isNull(), F.col("org_path")))
@@ -541,10 +532,17 @@ def stored_touched(store, base: Tables, buckets: list[int], n_buckets: int) -> T
     return base.replace(**frames)
 
 
-def run_ingest(t: Tables, line_list: DataFrame, store, accumulate: bool = False, parallel: int = 4) -> dict[str, DataFrame]:
+def _stored_levels(t: Tables, store) -> DataFrame:
+    if store.exists("hierarchy_levels"):
+        return store.read("hierarchy_levels")
+    return t.get("hierarchy_levels") if t.has("hierarchy_levels") else hierarchy_levels(t.spark)
+
+
+def run_ingest(t: Tables, line_list: DataFrame, store, batch: int = 0, parallel: int = 4) -> dict[str, DataFrame]:
     """Apply a batch of line-list rows to the tables in ``store`` (or ``t`` for
     tables not yet in the store); quarantine rejects and write the per-file
-    audit (added to the earlier batches' rows when ``accumulate``). Accepted
+    audit, which replace those of an earlier load with the same ``batch`` number
+    and join those of other loads; bring the hierarchy levels up to date. Accepted
     rows are staged once as a table, which also cuts the lineage before the
     merges. Only the patient buckets the batch touches are read, merged and
     written; the other buckets stay as they are. Returns the tables after the
@@ -554,16 +552,21 @@ def run_ingest(t: Tables, line_list: DataFrame, store, accumulate: bool = False,
     store.write("typed_rows", typed_rows(line_list))
     typed = store.read("typed_rows")
     side = {"line_list_rejects": rejects_of(typed), "ingest_audit": audit_of(typed)}
-    if accumulate:
-        side = {n: store.read(n).unionByName(df) if store.exists(n) else df for n, df in side.items()}
     side["staged_rows"] = stage_accepted(accepted_of(typed))
+    side["hierarchy_levels"] = sync_levels(_stored_levels(t, store), configured_levels(t.spark))
     spark = typed.sparkSession
     n_buckets = bucket_count(spark)
 
     def write_plain(name: str, df: DataFrame) -> DataFrame:
         return spark.read.parquet(store.write(name, df))
 
-    rows = materialize_all(side, write_plain, parallel)["staged_rows"]
+    def write_side(name: str, df: DataFrame) -> DataFrame:
+        if name not in ("line_list_rejects", "ingest_audit"):
+            return write_plain(name, df)
+        store.write_buckets(name, df.withColumn(BATCH_COL, F.lit(batch)), BATCH_COL, [batch])
+        return store.read(name)
+
+    rows = materialize_all(side, write_side, parallel)["staged_rows"]
     # the touched buckets: at most the bucket count, so a small list on the driver
     touched = sorted(r[0] for r in rows.select(patient_bucket("patient_id", n_buckets)).distinct().collect())
     current = stored_touched(store, t, touched, n_buckets)
@@ -588,3 +591,16 @@ def run_ingest(t: Tables, line_list: DataFrame, store, accumulate: bool = False,
 
     apply_line_list(current, rows, materialize, parallel)
     return {name: store.read(name) for name in CLINICAL_ORDER}
+
+
+def visits_with_readings(store) -> DataFrame:
+    """Every stored visit with its unit path, blood pressure and blood sugar (NULL where it has none)."""
+    paths = lookup_table(org_unit_paths(store.read("org_units")))
+    visits = _with_stored_path(store.read("encounters"), paths)
+    pressures = store.read("blood_pressures").select("encounter_id", "systolic_bp", "diastolic_bp")
+    sugars = store.read("blood_sugars").select("encounter_id", "blood_sugar_type", "blood_sugar_value")
+    by_visit = visits.withColumnRenamed("id", "encounter_id")
+    return by_visit.join(pressures, "encounter_id", "left").join(sugars, "encounter_id", "left").select(
+        "patient_id", "encounter_date", F.col("_stored_path").alias("org_path"),
+        "systolic_bp", "diastolic_bp", "blood_sugar_type", "blood_sugar_value",
+    )

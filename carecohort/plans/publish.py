@@ -204,9 +204,8 @@ def affected_months(t: Tables, line_list: DataFrame, as_of: dt.date) -> DataFram
     the month before each encounter it writes, its call month and its schedule
     month; from the earliest such month to the as-of month every spine month
     may change. Call views (no as-of cut): the call months of every patient the
-    upload touches (stored and new calls, since the patient's status may
-    change), and the month of each written visit and the month before it (a
-    visit can complete the 15-day return of a call late in the previous month).
+    upload touches, stored and new: the patient's status may change, and a visit
+    can complete the 15-day return of any of these calls.
     """
     rows = stage_rows(line_list)
     writes = encounter_writes(rows).select("patient_id", month_index("encounter_date").alias("_e"))
@@ -228,8 +227,6 @@ def affected_months(t: Tables, line_list: DataFrame, as_of: dt.date) -> DataFram
     call_months = (
         t.call_results.join(touched, "patient_id", "left_semi").select(month_index("call_date").alias("_m"))
         .unionByName(rows.filter(F.col("call_date").isNotNull()).select(month_index("call_date").alias("_m")))
-        .unionByName(writes.select(F.col("_e").alias("_m")))
-        .unionByName(writes.select((F.col("_e") - 1).alias("_m")))
         .distinct()
         .select(month_of_index("_m").alias("ref_month"))
     )
@@ -287,7 +284,9 @@ def refresh(t: Tables, line_list: DataFrame, as_of: dt.date, root: str) -> tuple
     store.write("affected_months", affected_months(current, pending, as_of))
     staged = stage_rows(pending)
     store.write("affected_buckets", staged.select(patient_bucket().cast("string").alias("part")).distinct())
-    after = t.replace(**run_ingest(t, pending, store))
+    # a refresh stopped before it recorded its deliveries runs again under the same number
+    number = len(store.versions("applied_deliveries"))
+    after = t.replace(**run_ingest(t, pending, store, batch=number))
     after = with_staged_events(after, f"{root}/_work/{uuid.uuid4().hex[:12]}")
 
     views = compute_views(after, as_of)

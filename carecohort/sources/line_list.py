@@ -1,9 +1,9 @@
 """Reading uploaded facility line lists as all-text tables.
 
-Sheets arrive as CSV (or Parquet) files, one per facility and upload. Every
-cell is read as text so that nothing is lost before cleaning; headers are
+Every cell is text so that nothing is lost before cleaning; headers are
 normalised (lower case, runs of other characters to '_', '_' trimmed at both
-ends), and columns a sheet lacks read as NULL. ``source_file``, ``row_no``
+ends), and columns a table lacks read as NULL. Sheets with headers of their own
+are read by :mod:`carecohort.sources.sheets`. ``source_file``, ``row_no``
 (1-based line in the file) and ``uploaded_at`` record where each row came from,
 which fixes the order in which rows are applied.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Sheet columns the ingestion reads, after header normalisation.
@@ -66,31 +66,3 @@ def as_line_list(df: DataFrame) -> DataFrame:
         cols.append((F.col(present[c]).cast("string") if c in present else F.lit(None).cast("string")).alias(c))
     cols.append(pos.alias("line_pos"))
     return df.select(*cols)
-
-
-def read_line_list_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read sheet files saved as CSV (header row, every cell text).
-
-    ``source_file`` is the file name, ``uploaded_at`` its modification time and
-    ``row_no`` the line number below the header, counted in file order per file.
-    """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").option("multiLine", "true").csv(path)
-    raw = normalise_columns(raw)
-    with_meta = raw.select(
-        "*",
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    # one sheet is one bounded group; positions increase in file order within a split
-    w = Window.partitionBy("source_file").orderBy("_block", "_pos")
-    numbered = with_meta.withColumn("row_no", F.row_number().over(w))
-    return as_line_list(numbered.withColumn("line_pos", F.struct(F.col("source_file").alias("file"), F.col("row_no").alias("row"))).drop("_block", "_pos"))
-
-
-def read_line_list(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Line-list rows from Parquet (already carrying provenance) or CSV files."""
-    if fmt == "csv":
-        return read_line_list_csv(spark, path)
-    return as_line_list(spark.read.parquet(path))

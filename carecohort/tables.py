@@ -20,8 +20,8 @@ CLINICAL_TABLES = (
     "call_results",
 )
 ACCESS_TABLES = ("app_users", "teams", "team_members")
-RAW_TABLES = ("line_list", "visit_lists")
-ALL_TABLES = CLINICAL_TABLES + ACCESS_TABLES + RAW_TABLES
+RAW_TABLES = ("line_list", "visit_lists", "sheet_rows")
+ALL_TABLES = CLINICAL_TABLES + ACCESS_TABLES + RAW_TABLES + ("hierarchy_levels",)
 
 
 class Tables:
@@ -49,6 +49,15 @@ class Tables:
             self._frames[name] = frame
         return frame
 
+    def has(self, name: str) -> bool:
+        """Whether the table was given or its file exists."""
+        if name in self._frames:
+            return True
+        if self.folder is None:
+            return False
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}.parquet")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy with some tables swapped, e.g. after a merge."""
         merged = dict(self._frames)

@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "org_units", "patients", "encounters", "blood_pressures", "blood_sugars", "scheduled_visits",
     "call_results", "app_users", "teams", "team_members", "line_list", "visit_lists",
+    "sheet_rows", "hierarchy_levels",
 )
 
 

@@ -144,3 +144,18 @@ def test_a_small_load_rewrites_only_its_buckets(spark, sf0001, scratch_dir):
     together = TableStore(spark, tempfile.mkdtemp(prefix="together-", dir=scratch_dir))
     run_ingest(t, first_rows.unionByName(small), together)
     assert _snapshot(store) == _snapshot(together)
+
+
+def test_stored_visits_are_not_shuffled_by_unit(spark, sf0001):
+    plan = jobs.line_list_encounters(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    by_unit = [line for line in plan.splitlines() if "Join" in line and "org_unit_id" in line]
+    assert by_unit and all("BroadcastHashJoin" in line for line in by_unit)
+
+
+def test_new_units_are_written(spark, sf0001, scratch_dir):
+    out = tempfile.mkdtemp(prefix="units-", dir=scratch_dir)
+    units = jobs.line_list_org_units(spark, sf0001, out).collect()
+    stored = {r["id"] for r in load_tables(spark, sf0001).org_units.collect()}
+    written = {r["id"]: r for r in TableStore(spark, out).read("org_units").collect()}
+    new = {r["name"] for r in units if r["existing_id"] is None}
+    assert stored <= set(written) and {written[i]["name"] for i in set(written) - stored} == new
