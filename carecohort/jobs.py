@@ -511,7 +511,8 @@ def _stream(spark: SparkSession, tables_dir: str, table: str, output_dir: str |
     """Apply what has arrived in a table's folder since the last run with the same ``output_dir``."""
     root = output_dir or new_run_dir(spark, job)
     t = load_tables(spark, tables_dir)
-    start_line_list_stream(spark, f"{tables_dir}/{table}.parquet", t, f"{root}/tables", f"{root}/checkpoint", table).awaitTermination()
+    arriving = f"{tables_dir}/{table}.parquet*"  # as a pattern, the table may be one file or a folder of files
+    start_line_list_stream(spark, arriving, t, f"{root}/tables", f"{root}/checkpoint", table).awaitTermination()
     return TableStore(spark, f"{root}/tables")
 
 

@@ -10,10 +10,12 @@ import tempfile
 
 import pytest
 
+from carecohort import jobs
+from carecohort.plans import ingest
 from carecohort.plans.ingest import visits_with_readings
 from carecohort.plans.upload_quality import facility_monthly_uploads, patient_identity_conflicts
 from carecohort.sources.line_list import LINE_LIST_COLUMNS
-from carecohort.sources.sheets import read_csv_sheets
+from carecohort.sources.sheets import as_uploaded_rows, read_csv_sheets
 from carecohort.sources.store import TableStore
 from carecohort.streaming import line_list_stream as stream
 from carecohort.tables import Tables, load_tables
@@ -113,3 +115,15 @@ def test_ids_that_several_people_share(spark):
         row("3", "Ana", tgl_lahir="01-02-1950"), row("3", "Ana", tgl_lahir="02-02-1950"),
     ])
     assert sorted(map(tuple, patient_identity_conflicts(t).collect())) == [(2, 3, 2, 0, 0, 2), (3, 2, 1, 2, 0, 1)]
+
+
+def test_streamed_sheets_give_the_visits_of_one_batch(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    visits = jobs.stream_uploaded_sheets(spark, sf0001)
+    batch = t.replace(line_list=as_uploaded_rows(t.sheet_rows))
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(visits.select("patient_id", "encounter_date", "org_path")) == rows(ingest.line_list_encounters(batch))
+    pressures = visits.where("systolic_bp is not null or diastolic_bp is not null")
+    merged = ingest.line_list_blood_pressures(batch).where("systolic_bp is not null or diastolic_bp is not null")
+    columns = ("patient_id", "encounter_date", "systolic_bp", "diastolic_bp")
+    assert rows(pressures.select(*columns)) == rows(merged.select(*columns))
