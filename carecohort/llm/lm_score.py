@@ -1,95 +1,66 @@
 """How much a text resembles a target collection: the difference of two language models' losses.
 
-Two n-gram models share one vocabulary of 64 byte classes: one is estimated from
-the target documents, one from all documents. They have the same order and the
-same smoothing, so their losses per token can be compared; a text that the target
-model predicts better than the background model resembles the target.
-
-Counts come from every document. Each task adds its own up first, so the shuffle
-carries at most one row per n-gram and task, and the finished tables have a fixed
-size of ``CLASSES ** 3`` numbers, which is what makes them safe to broadcast.
+Two models share the tokenizer's vocabulary: one is estimated from the target
+documents, one from all documents. They predict each token from the one before
+it with the same smoothing, and the counts of all documents are scaled to
+the size of the target, for else smoothing would favour the larger collection. So
+the losses per token can be compared; a text that the target model predicts better
+than the background model resembles the target.
+
+Counts come from every document and stay in tables that grow with them. Documents
+are dealt into portions of bounded size. Each portion adds its own n-grams up, the
+sums over all portions come back to the portions that hold the n-gram, and there
+its documents are scored. So an n-gram has one row per portion, however common it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecohort.config import ensure_checkpoint_dir
+from carecohort.llm.tokens import TextTokenizer
 
-CLASSES = 64
-#: Observations that a shorter context is worth when a longer one is smoothed with it.
+#: Observations that a token's share of all tokens is worth when its share after the token before it is smoothed.
 PRIOR = 8.0
 #: Target ids broadcast at most; more of them are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
-#: Bytes of text counted at once.
-COUNTED_TOGETHER = 1 << 22
+#: Bytes of text in a portion.
+PORTION = 4 << 20
+#: Stands before the first token of every text.
+START = (1 << 28) - 1
 
+COUNTS = "portion long, code long, target long, background long"
 
-def byte_classes() -> np.ndarray:
-    """The shared vocabulary: class of every byte.
 
-    Small letters 1-26, capitals 27, digits 28, white space 0, twelve common marks
-    29-40, other ASCII 41; bytes beyond ASCII fall into 42-63 by value.
-    """
-    classes = np.full(256, 41, np.int32)
-    classes[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    classes[ord("A") : ord("Z") + 1] = 27
-    classes[ord("0") : ord("9") + 1] = 28
-    classes[list(b" \t\n\r\x0b\x0c")] = 0
-    classes[list(b""".,;:!?'"-()|""")] = np.arange(29, 41)
-    classes[128:] = 42 + np.arange(128) % 64 * 22 // 64
-    return classes
-
-
-def trigrams(text: bytes, classes: np.ndarray) -> np.ndarray:
-    """Codes of all class trigrams; two white-space tokens stand before the text."""
-    c = classes[np.frombuffer(b"  " + text, np.uint8)]
-    return (c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:]
-
-
-def ngram_counts(docs: DataFrame, text_col: str, target_col: str) -> DataFrame:
-    """(code, target, background): trigram counts over the target documents and over all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = byte_classes()
-        total = np.zeros((2, CLASSES**3), np.int64)
-
-        def add(texts: list[bytes], target: int) -> None:
-            if texts:
-                codes = np.concatenate([trigrams(t, classes) for t in texts])
-                total[target] += np.bincount(codes, minlength=CLASSES**3)
-
-        for batch in batches:
-            held, size = ([], []), 0
-            for text, target in zip(batch.column(0), batch.column(1).to_pylist()):
-                data = text.as_py() or b""
-                held[bool(target)].append(data)
-                size += len(data)
-                if size > COUNTED_TOGETHER:
-                    add(held[0], 0), add(held[1], 1)
-                    held, size = ([], []), 0
-            add(held[0], 0), add(held[1], 1)
-        seen = np.flatnonzero(total.any(0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen), pa.array(total[1][seen]), pa.array(total[:, seen].sum(0))], ["code", "target", "background"]
-        )
-
-    counts = docs.select(F.col(text_col).cast("binary"), target_col).mapInArrow(count, "code long, target long, background long")
-    return counts.groupBy("code").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def token_losses(counts: np.ndarray) -> np.ndarray:
-    """Loss in bits of the last token of every trigram, smoothed with its shorter contexts."""
-    cube = counts.reshape(CLASSES, CLASSES, CLASSES).astype(float)
-    share = np.full(CLASSES, 1 / CLASSES)
-    for seen in (cube.sum((0, 1)), cube.sum(0), cube):
-        share = (seen + PRIOR * share) / (seen.sum(-1, keepdims=True) + PRIOR)
-    return -np.log2(share).reshape(-1).astype(np.float32)
+def ngram_codes(tokens: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Codes of what is counted at every token of texts that follow each other: the pair with the token before it, that
+    token as a context, the token itself, and any token."""
+    before = np.append(START, tokens[:-1])[: len(tokens)]
+    starts = np.cumsum(lengths) - lengths
+    before[starts[lengths > 0]] = START
+    for kind, codes in enumerate((before << 28 | tokens, before, tokens, np.zeros_like(tokens))):
+        yield codes | kind << 58
+
+
+def tally(codes: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different codes, and how often each occurs in target texts and in all texts."""
+    marked = np.sort(codes << 1 | target)
+    first = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
+    of_target = np.diff(np.append(0, np.cumsum(marked & 1))[np.append(first, len(marked))])
+    return marked[first] >> 1, of_target, np.diff(first, append=len(marked))
+
+
+def token_losses(counts: Sequence[np.ndarray], vocabulary: int) -> np.ndarray:
+    """Loss in bits of every token from its four counts, in the order of :func:`ngram_codes`."""
+    pair, context, token, everything = counts
+    share = (token + PRIOR / vocabulary) / (everything + PRIOR)
+    return -np.log2((pair + PRIOR * share) / (context + PRIOR))
 
 
 def mark_targets(docs: DataFrame, id_col: str, targets: DataFrame, target_id: str) -> DataFrame:
@@ -100,38 +71,66 @@ def mark_targets(docs: DataFrame, id_col: str, targets: DataFrame, target_id: st
     return marked.withColumn("is_target", F.col("_target").isNotNull()).drop("_target")
 
 
+def _operators(docs: DataFrame, tokenizer_json: str):
+    """What counts a portion's n-grams, and what scores its documents with the sums over all portions."""
+    source = Path(tokenizer_json).read_text("utf-8")
+    # a worker keeps what it puts into a broadcast value, so the vocabulary is loaded once and not for every task
+    shared = docs.sparkSession.sparkContext.broadcast({"source": source})
+    id_type = docs.schema["id"].dataType.simpleString()
+
+    def encode(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        if "tokenizer" not in shared.value:
+            shared.value["tokenizer"] = TextTokenizer(shared.value["source"])
+        found = [shared.value["tokenizer"].encode(t.as_py() or "") for t in table["text"]]
+        return np.concatenate([np.empty(0, np.uint32), *found]).astype(np.int64), np.array([len(f) for f in found], np.int64)
+
+    def count(table: pa.Table) -> pa.Table:
+        tokens, lengths = encode(table)
+        target = np.repeat(table["is_target"].to_numpy(), lengths)
+        code, of_target, of_all = map(np.concatenate, zip(*(tally(codes, target) for codes in ngram_codes(tokens, lengths))))
+        portion = np.full(len(code), table["portion"][0].as_py())
+        return pa.table({"portion": portion, "code": code, "target": of_target, "background": of_all})
+
+    def score(table: pa.Table, sums: pa.Table) -> pa.Table:
+        tokens, lengths = encode(table)
+        order = np.argsort(sums["code"].to_numpy())
+        known = sums["code"].to_numpy()[order]
+        places = [np.searchsorted(known, codes) for codes in ngram_codes(tokens, lengths)]
+        target, background = ([sums[model].to_numpy()[order][at] for at in places] for model in ("target", "background"))
+        text, means = np.repeat(np.arange(len(lengths)), lengths), []
+        for counts in (target, [n * (target[3] / background[3]) for n in background]):
+            total = np.bincount(text, token_losses(counts, shared.value["tokenizer"].size), len(lengths))
+            means.append(pa.array(total / np.maximum(lengths, 1), mask=lengths == 0))
+        return pa.table({"id": table["id"], "n_tokens": lengths, "target_loss": means[0], "background_loss": means[1]})
+
+    return count, score, f"id {id_type}, n_tokens long, target_loss double, background_loss double"
+
+
 def score_documents(
-    docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", text_col: str = "text", target_id: str = "doc_id"
+    docs: DataFrame,
+    targets: DataFrame,
+    tokenizer_json: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    target_id: str = "doc_id",
 ) -> DataFrame:
     """(id, n_tokens, target_loss, background_loss, score) of every row of ``docs``.
 
     Losses are bits per token; ``score`` is the background loss less the target
     loss, so higher means closer to the documents named in ``targets``. A NULL or
     empty text has no tokens, NULL losses and score 0. Without target documents
-    both models smooth to what they have seen, and scores only compare texts with
-    an unfitted model.
+    all scores are 0. Target documents are part of their model, so they score higher
+    than others that are as close.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = ngram_counts(mark_targets(slim, "id", targets, target_id), "text", "is_target").toPandas()
-    counts = np.zeros((2, CLASSES**3))
-    counts[0, rows["code"]], counts[1, rows["code"]] = rows["target"], rows["background"]
-    tables = docs.sparkSession.sparkContext.broadcast(np.stack([token_losses(c) for c in counts], 1))
-    loss = _mean_losses(F.col("text").cast("binary"), tables)
-    found = slim.select("id", loss.alias("loss")).select("id", "loss.*")
+    size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    portion = F.pmod(F.xxhash64("id", "text"), F.lit(size // PORTION + 1))
+    dealt = mark_targets(slim, "id", targets, target_id).withColumn("portion", portion)
+    count, score, scored = _operators(slim, tokenizer_json)
+    everywhere = Window.partitionBy("code")
+    sums = dealt.groupBy("portion").applyInArrow(count, COUNTS).select(
+        "portion", "code", *(F.sum(model).over(everywhere).alias(model) for model in ("target", "background"))
+    )
+    found = dealt.groupBy("portion").cogroup(sums.groupBy("portion")).applyInArrow(score, scored)
     return found.withColumn("score", F.coalesce(F.col("background_loss") - F.col("target_loss"), F.lit(0.0)))
-
-
-def _mean_losses(text: Column, tables) -> Column:
-    def losses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        classes, names = byte_classes(), ["n_tokens", "target_loss", "background_loss"]
-        for texts in batches:
-            rows = []
-            for text in texts:
-                data = text.as_py()
-                mean = tables.value.take(trigrams(data, classes), axis=0).mean(0, dtype=float) if data else (None, None)
-                rows.append((len(data or b""), *mean))
-            columns = list(zip(*rows)) or [()] * 3
-            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.float64(), pa.float64()))], names)
-
-    return F.arrow_udf(losses, "n_tokens long, target_loss double, background_loss double")(text)

@@ -105,7 +105,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much closer every document is to the documents labelled good than to all documents."""
     good = _table(spark, tables_dir, "labels").where("quality = 1")
-    return lm_score.score_documents(_table(spark, tables_dir, "documents"), good).withColumnRenamed("id", "doc_id")
+    return lm_score.score_documents(_table(spark, tables_dir, "documents"), good, tokenizer_file()).withColumnRenamed("id", "doc_id")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

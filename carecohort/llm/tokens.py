@@ -37,6 +37,8 @@ class TextTokenizer:
             tiktoken.Encoding("bytes", pat_str=split, mergeable_ranks=ranks, special_tokens=special)
             for split in (SPLIT_SINGLE_SPACED, SPLIT)
         ]
+        #: Number of different ids.
+        self.size = len(ranks) + len(special)
 
     def encode(self, text: str) -> np.ndarray:
         """The text's ids as unsigned 32-bit numbers."""

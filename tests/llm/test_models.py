@@ -78,11 +78,23 @@ def test_held_out_quality(spark, sf001):
 def test_language_model_prefers_the_target(spark):
     rows = [(i, "aba abba baab " * 9) for i in range(9)] + [(i, "xyz zyx yyzx " * 9) for i in range(9, 40)] + [(50, None), (51, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r["id"]: r for r in lm_score.score_documents(docs, docs.where("doc_id < 5")).collect()}
+    got = {r["id"]: r for r in lm_score.score_documents(docs, docs.where("doc_id < 5"), tokenizer_file()).collect()}
     assert min(got[i]["score"] for i in range(9)) > 0 > max(got[i]["score"] for i in range(9, 40))
     assert got[50]["score"] == got[51]["score"] == 0 and got[50]["target_loss"] is None
-    counts = np.random.default_rng(0).integers(0, 5, lm_score.CLASSES**3)
-    assert np.allclose((2.0 ** -lm_score.token_losses(counts)).reshape(-1, lm_score.CLASSES).sum(1), 1, atol=1e-4)
+    pair, token = np.random.default_rng(0).integers(0, 5, (2, 500))
+    losses = lm_score.token_losses(np.stack([pair, np.full(500, pair.sum()), token, np.full(500, token.sum())]), 500)
+    assert np.isclose((2.0**-losses).sum(), 1)
+
+
+@pytest.mark.parametrize("portion", [lm_score.PORTION, 100])  # many portions must give the same sums as one
+def test_language_model_tells_words_of_like_spelling(spark, monkeypatch, portion):
+    monkeypatch.setattr(lm_score, "PORTION", portion)
+    first, second = "ДОМ САД 1234 USA NATO ", "МИР ЛЕС 5678 FBI OPEC "
+    rows = [(i, (first if i % 2 else second) * 5) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = lm_score.score_documents(docs, docs.where("doc_id % 2 = 1 and doc_id < 20"), tokenizer_file()).collect()
+    assert len(got) == 40 and all((r["score"] > 0) == (r["id"] % 2 == 1) for r in got)
+    assert len({(r["id"] % 2, round(r["score"], 9)) for r in got}) == 2
 
 
 PAGE = """<html><body><header><h1>Site</h1><nav><a href=x>Home</a></nav></header><div class="cookie-notice">We use cookies</div>
