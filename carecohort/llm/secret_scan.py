@@ -29,20 +29,22 @@ WINDOW = 20
 #: Character classes of candidate strings: name, pattern of the whole string, least entropy in bits of some window.
 CLASSES = (
     ("hex", r"^[0-9a-fA-F-]+$", 3.0),
+    ("letters", r"^[A-Za-z]+$", 3.8),
+    ("one case", r"^([A-Z0-9]+|[a-z0-9]+)$", 3.4),
     ("alphanumeric", r"^[A-Za-z0-9]+$", 3.6),
     ("base64", r"^[A-Za-z0-9+/=_-]+$", 3.7),
 )
-#: Runs with a digit, a capital and a small letter: the mix that random keys have and words lack.
-CANDIDATE = (
-    r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*[0-9])(?=[a-z0-9+/=_-]*[A-Z])(?=[A-Z0-9+/=_-]*[a-z])[A-Za-z0-9+/=_-]{%d,}"
-    % WINDOW
-)
-#: Forms of harmless strings: UUIDs, times, version tags, words or numbers joined by hyphens, underscores or slashes.
+#: Every run of key characters, whatever its mix: keys may have one case only.
+CANDIDATE = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{%d,}" % WINDOW
+#: Forms of harmless strings: UUIDs, times, version tags, numbers, words or numbers joined by hyphens, underscores or slashes.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T_-].*$",
     r"^([A-Z]?[a-z]*|[A-Z]+|[0-9]+)([-_/=+]+([A-Z]?[a-z]*|[A-Z]+|[0-9]+))+$",
+    r"^[a-z]*[0-9]{0,4}([-_/=+]+[a-z]*[0-9]{0,4})+$",
     r"^([A-Z][a-z]+){2,}[0-9]{0,4}$",
+    r"^[a-z]+([A-Z][a-z]{2,})+[0-9]{0,4}$",
+    r"^[0-9]+$",
 )
 
 SPAN = "array<struct<start:int,end:int,kind:string,rank:int>>"
