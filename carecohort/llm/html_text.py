@@ -34,6 +34,10 @@ BESIDE_WORDS = re.compile(
     r"alert|popup|modal|overlay|disclaimer|comments?|replies|respond|disqus|complementary|contentinfo)(?:$|[\s_-])",
     re.I,
 )
+#: Class words that say what a part has or lacks, not what it is.
+HAS_OR_LACKS = re.compile(r"(?<![^\s_-])(?:no|has|with|without)[_-]\S*", re.I)
+#: Marks that hold even for most of a page's text: a short post may have long comments.
+COMMENTS = re.compile(r"comments?|replies|respond|disqus", re.I)
 MAIN = frozenset(("article", "main"))
 #: A tag that the end of the page cuts off; the parser would take it for text.
 CUT_OFF_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
@@ -92,24 +96,25 @@ LABELLED = (
 
 
 class _Blocks(HTMLParser):
-    """Collects blocks as [text parts, link text parts, beside, in article]."""
+    """Collects blocks with the parts of the page that they stand in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, unread, beside, in article
+        self.blocks: list[tuple[str, int, int, bool, bool, tuple[int, ...]]] = []
+        self.open: list[tuple[str, bool, bool, bool, tuple[int, ...]]] = []  # tag, unread, beside, in article, marked parts
+        self.parts = 0  # parts marked as beside the article, unless they hold most of the text
         self.text: list[str] = []
         self.linked: list[str] = []
         self.link = False
 
-    def _state(self) -> tuple[bool, bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False, False)
+    def _state(self) -> tuple[bool, bool, bool, tuple[int, ...]]:
+        return self.open[-1][1:] if self.open else (False, False, False, ())
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, beside, main = self._state()
-            self.blocks.append((text, text.count(" ") + 1, len("".join(self.linked).split()), beside, main))
+            _, beside, main, parts = self._state()
+            self.blocks.append((text, text.count(" ") + 1, len("".join(self.linked).split()), beside, main, parts))
         self.text, self.linked = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -125,12 +130,16 @@ class _Blocks(HTMLParser):
         while self.open and (self.open[-1][0] == "p" or tag in SELF_ENDING and self.open[-1][0] == tag):
             self.open.pop()
         self.link = False
-        unread, beside, main = self._state()
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        unread, beside, main, parts = self._state()
+        named = HAS_OR_LACKS.sub(" ", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))
         if tag not in ("html", "body"):
             unread = unread or tag in UNREAD
-            beside = beside or tag in BESIDE or bool(named and BESIDE_WORDS.search(named)) or any(k == "hidden" for k, _ in attrs)
-        self.open.append((tag, unread, beside, main or tag in MAIN))
+            marks = " ".join(BESIDE_WORDS.findall(named))
+            beside = beside or tag in BESIDE - {"form"} or bool(COMMENTS.search(marks)) or any(k == "hidden" for k, _ in attrs)
+            if marks or tag == "form":
+                parts = (*parts, self.parts)
+                self.parts += 1
+        self.open.append((tag, unread, beside, main or tag in MAIN, parts))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -155,12 +164,20 @@ class _Blocks(HTMLParser):
 
 
 def blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
-    """(text, words, linked words, beside, in article) of every text block, in page order."""
+    """(text, words, linked words, beside, in article) of every text block, in page order.
+
+    A part whose name or form marks it as beside the article is none if it holds most of the page's unlinked words.
+    """
     parser = _Blocks()
     parser.feed(CUT_OFF_TAG.sub("", html))
     parser.close()
     parser.end_block()
-    return parser.blocks
+    held = [0] * parser.parts
+    for _, words, linked, _, _, parts in parser.blocks:
+        for part in parts:
+            held[part] += words - linked
+    most = sum(words - linked for _, words, linked, *_ in parser.blocks) / 2
+    return [(*block, beside or any(held[p] <= most for p in parts), main) for *block, beside, main, parts in parser.blocks]
 
 
 def describe(found: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:
@@ -168,7 +185,8 @@ def describe(found: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:
     words = np.array([b[1] for b in found], float)
     density = np.minimum(1, np.array([b[2] for b in found], float) / words)
     beside, main = np.array([b[3] for b in found], float), np.array([b[4] for b in found], float)
-    place = np.where(main > 0, 1, -1 if main.any() else 0)
+    # an article element beside the article, such as a comment, does not tell where the article is
+    place = np.where(main > 0, 1, -1 if (main > beside).any() else 0)
     before, after = lambda x: np.append(0, x[:-1]), lambda x: np.append(x[1:], 0)
     return np.stack([words, density, before(words), before(density), after(words), after(density), beside, place], 1)
 
