@@ -32,7 +32,7 @@ SUBSPACES = 8
 BLOCK = 4096
 #: Estimated distances held in memory at once.
 CHUNK = 1 << 20
-#: How far a link may lean towards another list, in standard deviations of a random direction.
+#: How far a link may lean towards another list, in standard deviations of the differences between close vectors.
 LEAN = 2.5
 
 
@@ -57,6 +57,7 @@ def centres_of(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
 class Quantisers:
     lists: np.ndarray  # centres of the inverted lists
     codes: np.ndarray  # (subspace, code, dimensions of the subspace)
+    spread: np.ndarray  # covariance of what is left after the centres, with trace 1
 
     def split(self, x: np.ndarray) -> np.ndarray:
         """Rows cut into subspaces, filled up with zeros."""
@@ -73,13 +74,18 @@ class Quantisers:
         """(vector, list) flags: whether a vector within ``radius`` of x may belong to the list.
 
         It does if it crosses the plane between x's own centre and the other one.
-        A link in a random direction leans on that plane by ``radius / sqrt(d)``
-        on average, so lists beyond :data:`LEAN` times that are left out.
+        How far links lean on that plane depends on how much close vectors differ
+        in its direction: by ``radius / sqrt(d)`` if they differ in all directions
+        alike, by up to the radius if they differ in few. Lists beyond :data:`LEAN`
+        times the larger of the even and the measured spread are left out.
         """
         gap = (self.lists**2).sum(1) - 2 * x @ self.lists.T
         own = gap.argmin(1)
         apart = np.sqrt(np.maximum(((self.lists[own][:, None] - self.lists[None]) ** 2).sum(2), 1e-12))
-        lean = min(1.0, LEAN / np.sqrt(x.shape[1])) * radius
+        cross = self.lists @ self.spread @ self.lists.T
+        along = np.diag(cross)[:, None] + np.diag(cross) - 2 * cross
+        share = np.maximum(along[own] / apart**2, 1 / x.shape[1])
+        lean = np.minimum(1.0, LEAN * np.sqrt(share)) * radius
         return (gap - gap.min(1, keepdims=True)) / (2 * apart) <= lean
 
 
@@ -87,10 +93,13 @@ def fit(sample: np.ndarray, rows: int) -> Quantisers:
     """Quantisers from unit vectors; the number of lists follows the square root of the number of rows."""
     rng = np.random.default_rng(3)
     lists = centres_of(sample, int(np.clip(rows**0.5, 1, 2048)), rng)
-    shell = Quantisers(lists, np.empty(0))
-    parts = shell.split(sample - lists[nearest(sample, lists)])
+    rest = sample - lists[nearest(sample, lists)]
+    spread = rest.T @ rest
+    spread /= max(np.trace(spread), 1e-300)
+    shell = Quantisers(lists, np.empty(0), spread)
+    parts = shell.split(rest)
     codes = [centres_of(parts[:, s], 256, rng) for s in range(SUBSPACES)]
-    return Quantisers(lists, np.stack(codes))
+    return Quantisers(lists, np.stack(codes), spread)
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:

@@ -126,6 +126,19 @@ def test_embedding_links_equal_all_cosines(spark, monkeypatch, block):
     assert all((r["n_links"], r["component_id"]) == (links.get(r["vec_id"], 0), root.get(r["vec_id"], r["vec_id"])) for r in got)
 
 
+@pytest.mark.parametrize("strong", [6, 10, 16, 64])
+def test_lists_hold_links_of_correlated_vectors(strong):
+    rng = np.random.default_rng(strong)
+    x = rng.normal(size=(6000, 64)) * np.where(np.arange(64) < strong, 1, 0.1)
+    x[3000:] = x[:3000] + rng.normal(size=(3000, 64)) * np.where(np.arange(64) < strong, 0.3, 0.03)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    q = embedding_dedup.fit(x, len(x))
+    i, j = np.nonzero(np.triu(x @ x.T >= 0.9, 1))
+    i, j = np.append(i, j), np.append(j, i)
+    found = q.probes(x, np.sqrt(0.2))[i, embedding_dedup.nearest(x, q.lists)[j]]
+    assert found.mean() > 0.98
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_pipeline_stages_keep_the_columns(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
