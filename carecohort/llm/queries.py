@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecohort.llm import (
+    clustering,
     decontaminate,
     embedding_dedup,
     html_text,
     language_id,
     lm_score,
+    mixing,
     packing,
     paragraph_dedup,
     quality,
@@ -111,3 +113,14 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources at weights 1, 2, 3 takes."""
+    mixed = mixing.mix_sources(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster of 16 and its distance to the centroid."""
+    return clustering.cluster_vectors(_table(spark, tables_dir, "embeddings"))
