@@ -30,6 +30,7 @@ from carecohort.plans import overdue as _overdue
 from carecohort.plans import patients as _patients
 from carecohort.plans import publish as _publish
 from carecohort.plans import readings as _readings
+from carecohort.plans import supplied_csv as _supplied
 from carecohort.plans import upload_quality as _uploads
 from carecohort.hierarchy_levels import configured_levels, sync_levels
 from carecohort.sources import sheets as _sheets
@@ -445,6 +446,12 @@ def load_normalised_csvs(spark: SparkSession, tables_dir: str, output_dir: str |
     return _csv.run_csv_load(t, TableStore(spark, f"{folder}/tables"), f"{folder}/csv")
 
 
+def load_supplied_csvs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whole bulk load of supplied CSV files; every visit with its patient and readings afterwards."""
+    store = TableStore(spark, output_dir or new_run_dir(spark, "load_supplied_csvs"))
+    return _supplied.load_supplied_csvs(load_tables(spark, tables_dir), store)
+
+
 def publish_indicator_tables(
     spark: SparkSession, tables_dir: str, as_of: AsOf = None, output_dir: str | None = None
 ) -> DataFrame:

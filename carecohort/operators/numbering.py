@@ -39,3 +39,8 @@ def number_rows(df: DataFrame, name: str, *order: str | Column, start: int = 1)
         .withColumn(name, F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)))
         .drop("_place", "_part", "_before")
     )
+
+
+def with_serial_ids(new: DataFrame, stored: DataFrame, *order: str, name: str = "id") -> DataFrame:
+    """``new`` rows with ids that follow the largest id of ``stored``: unique by construction, the same in a rerun."""
+    return number_rows(new, name, *order, start=(stored.agg(F.max(name)).first()[0] or 0) + 1)

@@ -20,7 +20,7 @@ CLINICAL_TABLES = (
     "call_results",
 )
 ACCESS_TABLES = ("app_users", "teams", "team_members")
-RAW_TABLES = ("line_list", "visit_lists", "sheet_rows")
+RAW_TABLES = ("line_list", "visit_lists", "sheet_rows", "csv_lines")
 ALL_TABLES = CLINICAL_TABLES + ACCESS_TABLES + RAW_TABLES + ("hierarchy_levels",)
 
 

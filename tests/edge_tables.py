@@ -115,6 +115,8 @@ TEAMS = [
 TEAM_SCHEMA = "id long, name string"
 MEMBERS = [(2, 1), (3, 2), (3, 6), (5, 3), (4, 4), (4, 5)]
 MEMBER_SCHEMA = "user_id long, team_id long"
+LEVELS = [(1, "Region", "region"), (3, "Old name", "facility"), (9, "By hand", "extra")]
+LEVEL_SCHEMA = "level long, display_name string, var_name string"
 
 
 def write_edge_tables(spark, folder: str, line_list_dir: str | None = None) -> str:
@@ -129,10 +131,11 @@ def write_edge_tables(spark, folder: str, line_list_dir: str | None = None) -> s
         "app_users": (APP_USERS, USER_SCHEMA),
         "teams": (TEAMS, TEAM_SCHEMA),
         "team_members": (MEMBERS, MEMBER_SCHEMA),
+        "hierarchy_levels": (LEVELS, LEVEL_SCHEMA),
     }
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     if line_list_dir:
-        for name in ("line_list", "visit_lists"):
+        for name in ("line_list", "visit_lists", "sheet_rows"):
             spark.read.parquet(f"{line_list_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     return folder
