@@ -7,7 +7,8 @@ words, the one with the least hash. Copies of a passage therefore cut out the
 same pieces whatever surrounds them, and a copied run of twice :data:`PIECE`
 words always holds a whole piece.
 
-MinHash signatures are cut into as many bands as the wanted recall needs. Texts
+Equal pieces are copies as they are. Paragraphs may also have been edited: their
+MinHash signatures are cut into as many bands as the wanted recall needs, those
 that share a band are compared by their exact Jaccard similarity, and those that
 reach the limit are linked. The connected components of the links are the
 repeated passages: one occurrence of each is kept, the others may be removed.
@@ -93,17 +94,17 @@ def selected(runs: np.ndarray, size: int = PIECE) -> np.ndarray:
     return at[~again | np.concatenate([[True], step[1:] != step[:-1]])]
 
 
-def units_of(text: bytes, words: tuple, runs: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """(first word, end word) of every paragraph of at least ``min_words`` words and every selected piece."""
+def units_of(text: bytes, words: tuple, runs: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """(first word, end word) of every paragraph of at least ``min_words`` words, then of every selected piece; the number of paragraphs."""
     first = words[0]
     breaks = np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n"))
     edges = np.unique(np.concatenate([[0], np.searchsorted(first, breaks), [len(first)]]))
     long = np.diff(edges) >= max(min_words, SHINGLE_WORDS)
     pieces = selected(runs)
     pieces = pieces[pieces + PIECE <= len(first)]
-    lo, hi = np.concatenate([edges[:-1][long], pieces]), np.concatenate([edges[1:][long], pieces + PIECE])
-    once = np.unique(lo * (len(first) + 1) + hi, return_index=True)[1]  # a paragraph may be a piece too
-    return lo[once], hi[once]
+    lo, hi = edges[:-1][long], edges[1:][long]
+    pieces = pieces[~np.isin(pieces, lo[hi - lo == PIECE])]  # a paragraph may be a piece too
+    return np.concatenate([lo, pieces]), np.concatenate([hi, pieces + PIECE]), len(lo)
 
 
 def digests(words: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
@@ -128,24 +129,25 @@ def _signatures(similarity: float, min_words: int):
                 text = text.as_py() or b""
                 words = words_of(text)
                 runs = shingles(words[2])
-                lo, hi = units_of(text, words, runs, min_words)
+                lo, hi, paragraphs = units_of(text, words, runs, min_words)
                 if not len(lo):
                     continue
-                cuts = np.stack([lo, hi - SHINGLE_WORDS + 1], 1).reshape(-1)
-                least = np.minimum.reduceat(np.concatenate([runs * factor, most], 1), cuts, axis=1)[:, ::2]
-                key = np.repeat(np.arange(bands, dtype=np.uint64)[:, None] * MIX, len(lo), 1)
+                cuts = np.stack([lo, hi - SHINGLE_WORDS + 1], 1)[:paragraphs].reshape(-1)
+                least = np.minimum.reduceat(np.concatenate([runs * factor, most], 1), cuts, axis=1)[:, ::2] if paragraphs else most[:, :0]
+                key = np.repeat(np.arange(bands, dtype=np.uint64)[:, None] * MIX, paragraphs, 1)
                 for k in range(ROWS_PER_BAND):
                     key = (key ^ least[k::ROWS_PER_BAND] >> np.uint64(7)) * MIX
                 before = np.concatenate([[0], np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)])  # code points
                 same = lambda value: np.full(len(lo), value if value is not None else 0)
                 numbers = [before[words[0][lo]], before[words[1][hi - 1]], lo, hi - lo, digests(words[2], lo, hi)]
-                found.append((same(row.as_py()), doc.as_py(), *numbers, key.T.view(np.int64).reshape(-1)))
+                banded = np.where(np.arange(len(lo)) < paragraphs, bands, 0)
+                found.append((same(row.as_py()), doc.as_py(), *numbers, banded, key.T.reshape(-1).view(np.int64)))
             if not found:
                 continue
             row, doc, *numbers, keys = zip(*found)
             docs = pa.array([d for d, r in zip(doc, row) for _ in r], pa.int64())
-            start, end, word, size, node = (np.concatenate(c) for c in numbers)
-            ends = pa.array(np.arange(len(node) + 1) * bands, pa.int32())
+            start, end, word, size, node, banded = (np.concatenate(c) for c in numbers)
+            ends = pa.array(np.concatenate([[0], np.cumsum(banded)]), pa.int32())
             listed = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys)))
             small = (pa.array(c, pa.int32()) for c in (start, end, word, size))
             columns = [docs, pa.array(np.concatenate(row)), *small, pa.array(node), listed]
@@ -226,7 +228,7 @@ def _verify(similarity: float):
 
 
 def _links(found: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between different texts of at least the given exact similarity that share a band."""
+    """Links (a, b) between different paragraphs of at least the given exact similarity that share a band."""
     keyed = found.select("node", F.explode("bands").alias("band"))
     shared = keyed.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead <> last")
     shared = broadcast_if_small(shared.select("band").checkpoint())
@@ -293,20 +295,16 @@ def repeated_passages(
 
     groups = connected_components(_links(found, slim, similarity), "a", "b")
     groups = groups.union(groups.select("component", "component").distinct())
-    # units of one document may overlap and be alike; a passage repeats if it has two places apart from each other
+    repeated = found.groupBy("node").count().where("count > 1").select("node")
+    texts = repeated.join(groups, "node", "full").select("node", F.coalesce("component", "node").alias("passage_id"))
+    places = found.drop("bands").join(broadcast_if_small(texts.checkpoint()), "node").checkpoint()
+
+    # paragraphs and pieces of one document may overlap and be alike; a passage repeats if it has two places apart from each other
     end = F.col("word") + F.col("n_words")
-    texts = found.groupBy("node").agg(
-        F.min(F.struct("doc_id", "row", "word", (-F.col("n_words")).alias("less"))).alias("first"),
-        F.min("row").alias("low_row"), F.max("row").alias("high_row"), F.min(end).alias("end"), F.max("word").alias("word"),
-        F.count("*").alias("n"),
-    )
-    texts = texts.join(groups, "node", "left").where("n > 1 or component is not null")
-    texts = texts.withColumn("passage_id", F.coalesce("component", "node")).checkpoint()
-    kept = texts.groupBy("passage_id").agg(
-        F.min("first").alias("keep"), F.min("low_row").alias("low_row"), F.max("high_row").alias("high_row"),
-        F.min("end").alias("end"), F.max("word").alias("word"),
-    ).where("low_row < high_row or word >= end")
-    kept = kept.select("passage_id", F.col("keep.row").alias("keep_row"), F.expr("keep.word - keep.less").alias("keep_end"))
-    marks = broadcast_if_small(texts.select("node", "passage_id").join(kept, "passage_id").checkpoint())
-    places = found.drop("bands").join(marks, "node")
-    return _merged(places.withColumn("kept", (F.col("row") == F.col("keep_row")) & (F.col("word") < F.col("keep_end"))))
+    kept = places.groupBy("passage_id").agg(
+        F.min(F.struct("doc_id", "row", "word", (-end).alias("end"))).alias("keep"),
+        F.min("row").alias("low_row"), F.max("row").alias("high_row"), F.min(end).alias("first_end"), F.max("word").alias("last_word"),
+    ).where("low_row < high_row or last_word >= first_end")
+    kept = kept.select("passage_id", F.col("keep.row").alias("keep_row"), (-F.col("keep.end")).alias("keep_end"))
+    marked = places.join(broadcast_if_small(kept.checkpoint()), "passage_id")
+    return _merged(marked.withColumn("kept", (F.col("row") == F.col("keep_row")) & (F.col("word") < F.col("keep_end"))))
