@@ -4,8 +4,10 @@ Three patterns name well-known forms: assignments to password-like names, cloud
 access keys and long hexadecimal strings. Beside them, unnamed keys are found by
 their randomness: a window slides over every candidate string, and the string
 counts as a secret if the Shannon entropy inside some window passes the limit of
-its character class. Sliding by one character changes two counts, so the entropy
-is updated rather than summed anew. Harmless strings of known forms are allowed.
+its character class. The characters of a window are counted once; sliding by one
+character changes two counts, so the entropy is updated rather than summed anew,
+and the time grows with the length of the string. Harmless strings of known forms
+are allowed.
 
 Spans are (kind, start, end) in code points, end exclusive.
 """
@@ -36,14 +38,17 @@ CLASSES = (
 )
 #: Every run of key characters, whatever its mix: keys may have one case only.
 CANDIDATE = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{%d,}" % WINDOW
+#: Key characters by their code, from the first to the last in ASCII.
+FIRST_CODE, CODES = ord("+"), ord("z") - ord("+") + 1
 #: Forms of harmless strings: UUIDs, times, version tags, numbers, words or numbers joined by hyphens, underscores or slashes.
+#: Repeated groups take all they can and give nothing back, so that very long strings need no deep stack.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T_-].*$",
-    r"^([A-Z]?[a-z]*|[A-Z]+|[0-9]+)([-_/=+]+([A-Z]?[a-z]*|[A-Z]+|[0-9]+))+$",
-    r"^[a-z]*[0-9]{0,4}([-_/=+]+[a-z]*[0-9]{0,4})+$",
-    r"^([A-Z][a-z]+){2,}[0-9]{0,4}$",
-    r"^[a-z]+([A-Z][a-z]{2,})+[0-9]{0,4}$",
+    r"^([A-Z]?[a-z]*|[A-Z]+|[0-9]+)([-_/=+]+([A-Z]?[a-z]*|[A-Z]+|[0-9]+)(?=[-_/=+]|$))++$",
+    r"^[a-z]*[0-9]{0,4}([-_/=+]+[a-z]*[0-9]{0,4})++$",
+    r"^([A-Z][a-z]+){2,}+[0-9]{0,4}$",
+    r"^[a-z]+([A-Z][a-z]{2,})++[0-9]{0,4}$",
     r"^[0-9]+$",
 )
 
@@ -69,29 +74,38 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, holds) -> Column:
 
 
 def window_entropy(string: Column, window: int = WINDOW) -> Column:
-    """Largest Shannon entropy, in bits per character, of any ``window`` characters in a row.
+    """Largest Shannon entropy, in bits per character, of any ``window`` characters in a row of a string of key characters.
 
     With counts c of n characters the entropy is log2(n) - sum(c log2 c) / n, so
     only the terms of the leaving and the entering character change per step.
     """
-    term = lambda c: F.when(c > 1, c * F.log2(c)).otherwise(0.0)
-    count = lambda run, ch: (F.length(run) - F.length(F.replace(run, ch, F.lit("")))).cast("double")
-    first = F.substring(string, 1, window)
-    letters = F.transform(F.sequence(F.lit(1), F.length(first)), lambda i: F.substring(first, i, 1))
-    opening = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda s, ch: s + term(count(first, ch)))
-    begin = F.struct(opening.alias("sum"), opening.alias("least"))
-
-    def slide(state: Column, i: Column) -> Column:
-        # characters i .. i + window - 2 stay; i - 1 leaves and i + window - 1 enters
-        stay = F.substring(string, i, F.lit(window - 1))
-        leaving, entering = F.substring(string, i - 1, F.lit(1)), F.substring(string, i + window - 1, F.lit(1))
-        left, come = count(stay, leaving), count(stay, entering)
-        total = state["sum"] - term(left + 1) + term(left) - term(come) + term(come + 1)
-        return F.struct(total.alias("sum"), F.least(state["least"], total).alias("least"))
-
-    last = F.length(string) - window + 1
-    places = F.when(last >= 2, F.sequence(F.lit(2), last)).otherwise(F.array().cast("array<int>"))
-    size = F.length(first).cast("double")
+    codes = F.transform(F.split(string, ""), lambda ch: F.ascii(ch) - FIRST_CODE)
+    return let(codes, lambda c: _window_entropy(c, window))
+
+
+def _window_entropy(codes: Column, window: int) -> Column:
+    term = lambda c: F.when(c > 1, c * F.log2(c.cast("double"))).otherwise(0.0)
+    first = F.slice(codes, 1, window)
+    counts = F.aggregate(
+        first,
+        F.array_repeat(F.lit(0), CODES),
+        lambda counted, code: F.transform(counted, lambda c, k: F.when(k == code, c + 1).otherwise(c)),
+    )
+    opening = lambda counted: F.aggregate(counted, F.lit(0.0), lambda total, c: total + term(c))
+    begin = let(counts, lambda c: F.struct(c.alias("counts"), opening(c).alias("sum"), opening(c).alias("least")))
+
+    def slide(state: Column, at: Column) -> Column:
+        leaving, entering = F.get(codes, at - window), F.get(codes, at)
+        left, come = F.get(state["counts"], leaving), F.get(state["counts"], entering)
+        total = state["sum"] - term(left) + term(left - 1) - term(come) + term(come + 1)
+        counted = F.transform(
+            state["counts"], lambda c, k: F.when(k == leaving, c - 1).when(k == entering, c + 1).otherwise(c)
+        )
+        moved = F.struct(counted.alias("counts"), total.alias("sum"), F.least(state["least"], total).alias("least"))
+        return F.when(leaving == entering, state).otherwise(moved)
+
+    places = F.when(F.size(codes) > window, F.sequence(F.lit(window), F.size(codes) - 1)).otherwise(F.array().cast("array<int>"))
+    size = F.size(first).cast("double")
     return F.aggregate(places, begin, slide, lambda s: F.log2(size) - s["least"] / size)
 
 
