@@ -6,12 +6,13 @@ It becomes visible only when its ``_PUBLISHED`` marker is written, after all
 views are committed, so a new publication replaces the previous one atomically
 for readers (who take the latest marked folder).
 
-A refresh applies new line-list deliveries to the clinical tables, works out
-which (view, month) pairs and which patients can change
-(:func:`affected_months`), recomputes the views and rewrites only those month
-partitions and patient buckets of the current publication, with dynamic
-partition overwrite. Deliveries already applied are recorded, so a refresh
-with nothing new changes nothing and a stopped refresh can be run again.
+Every monthly view is a sum over patients. A publication keeps these sums, so a
+refresh needs only the patients that new line-list deliveries touch: it takes off
+what they contributed before, adds what they contribute now, and never reads the
+events of anyone else (:func:`changed_sums`). It then rewrites the month
+partitions that can change (:func:`affected_months`) and the patient buckets of
+the touched patients. Deliveries already applied are recorded, so a refresh with
+nothing new changes nothing and a stopped refresh can be run again.
 """
 
 from __future__ import annotations
@@ -56,33 +57,72 @@ def patient_bucket(col: str = "patient_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(PATIENT_BUCKETS)).cast("int")
 
 
-def compute_views(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
-    """Every published view; the diabetes views share one aggregation."""
-    measures = dm.dm_measures(t, as_of).persist()
+#: What publications sum over patients: how, and the column that is positive where a (unit, month) has a row.
+SUMS = {
+    "registered": (htn.registered_sums, "active"),
+    "under_care": (htn.under_care_sums, "_total"),
+    "category": (htn.category_sums, "_total"),
+    "diabetes": (dm.measure_sums, "_members"),
+    "diabetes_under_care": (dm.under_care_sums, "_total"),
+    "overdue": (overdue.overdue_start_of_month, "overdue_on_first"),
+    "called": (lambda t, as_of: overdue.overdue_patients_called(t), "overdue_patients_called"),
+    "returned": (lambda t, as_of: overdue.overdue_returned_to_care(t), "overdue_returned_to_care"),
+}
+SUMS_FOLDER = "_sums"
+
+
+def compute_sums(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
+    return {name: build(t, as_of) for name, (build, _) in SUMS.items()}
+
+
+def changed_sums(sums: dict[str, DataFrame], before: Tables, after: Tables, as_of: dt.date) -> dict[str, DataFrame]:
+    """``sums`` without what the patients of ``before`` contributed and with what those of ``after`` do."""
+    old, new, out = compute_sums(before, as_of), compute_sums(after, as_of), {}
+    for name, (_, present) in SUMS.items():
+        keys = [c for c in ("ref_idx", "ref_month", "org_unit_id") if c in sums[name].columns]
+        counts = [c for c in sums[name].columns if c not in keys]
+        parts = sums[name].unionByName(new[name]).unionByName(old[name].select(*keys, *((-F.col(c)).alias(c) for c in counts)))
+        out[name] = parts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in counts)).where(F.col(present) > 0)
+    return out
+
+
+def monthly_views(t: Tables, as_of: dt.date, sums: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every monthly view from its sums; of ``t`` only the patients are read, for the calendar."""
+    measures = dm.dm_measures(t, as_of, sums["diabetes"])
+    of = lambda *columns: measures.select("ref_month", "org_unit_id", *columns)
     return {
-        "patients_registered": htn.patients_registered(t, as_of),
-        "patients_under_care": htn.patients_under_care(t, as_of),
-        "patients_category": htn.patients_category(t, as_of),
-        "overdue_start_of_month": overdue.overdue_start_of_month(t, as_of),
-        "overdue_patients_called": overdue.overdue_patients_called(t),
-        "overdue_returned_to_care": overdue.overdue_returned_to_care(t),
-        "blood_sugar_controlled": measures.select("ref_month", "org_unit_id", "diabetes_patients_under_care", "diabetes_controlled"),
-        "blood_sugar_severity": measures.select(
-            "ref_month", "org_unit_id", "diabetes_patients_under_care", "uncontrolled_moderate", "uncontrolled_high"
-        ),
-        "blood_sugar_missed_visits": measures.select(
-            "ref_month", "org_unit_id", F.col("missed_denominator").alias("diabetes_patients_under_care"), "missed_visit"
-        ),
-        "dm_patients_under_care": dm.dm_patients_under_care(t, as_of),
-        "dm_bp_control": measures.select(
-            "ref_month", "org_unit_id", F.col("diabetes_patients_under_care").alias("dm_patients_under_care"),
-            "bp_controlled_140_90", "bp_controlled_130_80",
+        "patients_registered": htn.patients_registered(t, as_of, sums["registered"]),
+        "patients_under_care": htn.patients_under_care(t, as_of, sums["under_care"]),
+        "patients_category": htn.patients_category(t, as_of, sums["category"]),
+        "overdue_start_of_month": sums["overdue"],
+        "overdue_patients_called": sums["called"],
+        "overdue_returned_to_care": sums["returned"],
+        "blood_sugar_controlled": of("diabetes_patients_under_care", "diabetes_controlled"),
+        "blood_sugar_severity": of("diabetes_patients_under_care", "uncontrolled_moderate", "uncontrolled_high"),
+        "blood_sugar_missed_visits": of(F.col("missed_denominator").alias("diabetes_patients_under_care"), "missed_visit"),
+        "dm_patients_under_care": dm.dm_patients_under_care(t, as_of, sums["diabetes_under_care"]),
+        "dm_bp_control": of(
+            F.col("diabetes_patients_under_care").alias("dm_patients_under_care"), "bp_controlled_140_90", "bp_controlled_130_80"
         ),
-        "overdue_patients": overdue.overdue_patients(t),
-        "cohort_patient_details": cohort.cohort_patient_details(t),
     }
 
 
+def patient_views(t: Tables) -> dict[str, DataFrame]:
+    return {"overdue_patients": overdue.overdue_patients(t), "cohort_patient_details": cohort.cohort_patient_details(t)}
+
+
+def compute_views(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
+    """Every published view."""
+    return monthly_views(t, as_of, compute_sums(t, as_of)) | patient_views(t)
+
+
+def only_patients(t: Tables, ids: DataFrame) -> Tables:
+    """The clinical rows of the patients in ``ids`` (patient_id)."""
+    own = {n: t.get(n).join(ids, "patient_id", "left_semi") for n in ("patients", "encounters", "scheduled_visits", "call_results")}
+    visits = own["encounters"].select(F.col("id").alias("encounter_id"))
+    return t.replace(**own, **{n: t.get(n).join(visits, "encounter_id", "left_semi") for n in ("blood_pressures", "blood_sugars")})
+
+
 class Publications:
     """Publication folders below ``root``; the latest marked one is current.
 
@@ -143,15 +183,27 @@ class Publications:
             parts = list(pool.map(lambda item: self._write_parts(folder, *item), views.items()))
         return [e for p in parts for e in p]
 
-    def publish(self, views: dict[str, DataFrame]) -> str:
-        folder = self.new_folder()
+    def write_sums(self, folder: str, sums: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write a publication's sums as concurrent jobs; the written tables."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            item[1].write.mode("errorifexists").parquet(f"{folder}/{SUMS_FOLDER}/{item[0]}")
+
+        with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+            list(pool.map(write, sums.items()))
+        return self.read_sums(folder)
+
+    def read_sums(self, folder: str) -> dict[str, DataFrame]:
+        return {name: self.spark.read.parquet(f"{folder}/{SUMS_FOLDER}/{name}") for name in SUMS}
+
+    def publish(self, folder: str, views: dict[str, DataFrame]) -> str:
         entries = self._write_all(folder, {name: views[name] for name in MONTHLY_VIEWS + PATIENT_VIEWS})
         return self._commit(folder, entries)
 
-    def republish(self, base: str, changed: dict[str, DataFrame], replaced_parts: DataFrame) -> str:
+    def republish(self, folder: str, base: str, changed: dict[str, DataFrame], replaced_parts: DataFrame) -> str:
         """A new publication: ``changed`` rows for the (view, part) pairs of
         ``replaced_parts``, the parts of ``base`` for everything else."""
-        folder = self.new_folder()
         entries = [e for e in self._write_all(folder, changed) if e[1] is not None]
         old = self.spark.read.parquet(f"{base}/_manifest")
         kept = old.filter(F.col("part").isNotNull()).join(replaced_parts, ["view_name", "part"], "left_anti")
@@ -198,24 +250,22 @@ def publication_counts(pubs: Publications, folder: str) -> DataFrame:
 def affected_months(t: Tables, line_list: DataFrame, as_of: dt.date) -> DataFrame:
     """(view_name, ref_month) pairs that applying ``line_list`` can change.
 
-    Dated views: per accepted row, the earliest month it can touch is the least
-    of its registration month, the stored registration month of its patient (a
-    new reading or a death call changes a patient's rows from registration on),
-    the month before each encounter it writes, its call month and its schedule
-    month; from the earliest such month to the as-of month every spine month
-    may change. Call views (no as-of cut): the call months of every patient the
-    upload touches, stored and new: the patient's status may change, and a visit
-    can complete the 15-day return of any of these calls.
+    Dated views: the earliest month that can change is the least of the upload's
+    encounter, call and schedule months and of the registration months, stored
+    and uploaded, of its patients (a new reading or a death call changes a
+    patient's rows from registration on); from it to the as-of month every spine
+    month may change. Call views (no as-of cut): the call months of every patient
+    the upload touches, stored and new: the patient's status may change, and a
+    visit can complete the 15-day return of any of these calls.
     """
     rows = stage_rows(line_list)
-    writes = encounter_writes(rows).select("patient_id", month_index("encounter_date").alias("_e"))
-    stored = t.patients.select("patient_id", month_index("registration_date").alias("_stored_reg"))
-    per_row = rows.join(stored, "patient_id", "left").select(
-        F.least(
-            month_index("registration_date"), F.col("_stored_reg"), month_index("call_date"), month_index("scheduled_date")
-        ).alias("_m")
+    touched = rows.select("patient_id").distinct()
+    uploaded = F.least(*(month_index(c) for c in ("registration_date", "call_date", "scheduled_date")))
+    lows = (
+        rows.select(uploaded.alias("_m"))
+        .unionByName(encounter_writes(rows).select(month_index("encounter_date").alias("_m")))
+        .unionByName(t.patients.join(touched, "patient_id", "left_semi").select(month_index("registration_date").alias("_m")))
     )
-    lows = per_row.unionByName(writes.select((F.col("_e") - 1).alias("_m")))
     end = index_of_date(as_of)
     lo = lows.agg(F.min("_m").alias("lo"))
     months = lo.select(F.explode(F.when(F.col("lo") <= F.lit(end), F.sequence("lo", F.lit(end)))).alias("ref_idx"))
@@ -223,7 +273,6 @@ def affected_months(t: Tables, line_list: DataFrame, as_of: dt.date) -> DataFram
         accepted_rows(clean_rows(line_list)).select("registration_date")), as_of)
     dated = months.join(spine_after, "ref_idx").select(month_of_index("ref_idx").alias("ref_month"))
 
-    touched = rows.select("patient_id").distinct()
     call_months = (
         t.call_results.join(touched, "patient_id", "left_semi").select(month_index("call_date").alias("_m"))
         .unionByName(rows.filter(F.col("call_date").isNotNull()).select(month_index("call_date").alias("_m")))
@@ -253,12 +302,14 @@ def publish(t: Tables, as_of: dt.date, root: str) -> tuple[Publications, str]:
     """Compute and publish every view for ``as_of`` below ``root``."""
     pubs = Publications(t.spark, root)
     staged = with_staged_events(t, f"{pubs.root}/_work/{uuid.uuid4().hex[:12]}")
-    return pubs, pubs.publish(compute_views(staged, as_of))
+    folder = pubs.new_folder()
+    sums = pubs.write_sums(folder, compute_sums(staged, as_of))
+    return pubs, pubs.publish(folder, monthly_views(t, as_of, sums) | patient_views(t))
 
 
 def refresh(t: Tables, line_list: DataFrame, as_of: dt.date, root: str) -> tuple[Publications, str]:
     """Apply the deliveries of ``line_list`` not yet applied, then publish anew
-    with only the affected month parts and patient buckets recomputed.
+    from the current publication's sums and the touched patients alone.
 
     Clinical tables live in ``<root>/tables`` (versions, see TableStore); the
     applied deliveries are recorded there too, so a refresh with nothing new
@@ -282,27 +333,31 @@ def refresh(t: Tables, line_list: DataFrame, as_of: dt.date, root: str) -> tuple
 
     current = t.replace(**{n: store.read(n) for n in CLINICAL_ORDER if store.exists(n)})
     store.write("affected_months", affected_months(current, pending, as_of))
-    staged = stage_rows(pending)
-    store.write("affected_buckets", staged.select(patient_bucket().cast("string").alias("part")).distinct())
     # a refresh stopped before it recorded its deliveries runs again under the same number
     number = len(store.versions("applied_deliveries"))
     after = t.replace(**run_ingest(t, pending, store, batch=number))
-    after = with_staged_events(after, f"{root}/_work/{uuid.uuid4().hex[:12]}")
-
-    views = compute_views(after, as_of)
+    # patients of the upload, and any whose record the load changed
+    record = lambda p: p.select("patient_id", F.struct(*sorted(c for c in p.columns if c != "patient_id")).alias("record"))
+    both = record(after.patients).alias("a").join(record(current.patients).alias("b"), "patient_id", "left")
+    changed_ids = both.where(~F.col("a.record").eqNullSafe(F.col("b.record"))).select("patient_id")
+    store.write("touched_patients", stage_rows(pending).select("patient_id").union(changed_ids).distinct())
+    touched = store.read("touched_patients")
+    work = f"{root}/_work/{uuid.uuid4().hex[:12]}"
+    was, now = (with_staged_events(only_patients(tables, touched), f"{work}/{k}") for k, tables in enumerate((current, after)))
+
+    target = pubs.new_folder()
+    sums = pubs.write_sums(target, changed_sums(pubs.read_sums(folder), was, now, as_of))
     months = store.read("affected_months").select("view_name", F.col("ref_month").cast("string").alias("part"))
-    buckets = store.read("affected_buckets")
-    replaced = months.unionByName(
-        buckets.select(F.lit(PATIENT_VIEWS[0]).alias("view_name"), "part")
-    ).unionByName(buckets.select(F.lit(PATIENT_VIEWS[1]).alias("view_name"), "part"))
+    buckets = touched.select(patient_bucket().alias("_b")).distinct()
     changed = {}
-    for name in MONTHLY_VIEWS:
+    for name, view in monthly_views(after, as_of, sums).items():
         keep = months.filter(F.col("view_name") == name).select(F.col("part").cast("date").alias("ref_month"))
-        changed[name] = views[name].join(F.broadcast(keep), "ref_month", "left_semi")
-    for name in PATIENT_VIEWS:
-        b = buckets.select(F.col("part").cast("int").alias("_b"))
-        changed[name] = views[name].join(F.broadcast(b), patient_bucket() == F.col("_b"), "left_semi")
-    new_folder = pubs.republish(folder, changed, replaced)
+        changed[name] = view.join(F.broadcast(keep), "ref_month", "left_semi")
+    for name, view in patient_views(now).items():
+        others = pubs.read(folder, name).join(F.broadcast(buckets), patient_bucket() == F.col("_b"), "left_semi")
+        changed[name] = others.join(touched, "patient_id", "left_anti").unionByName(view)
+        months = months.unionByName(buckets.select(F.lit(name).alias("view_name"), F.col("_b").cast("string").alias("part")))
+    new_folder = pubs.republish(target, folder, changed, months)
     done = new_deliveries if applied is None else applied.unionByName(new_deliveries)
     store.write("applied_deliveries", done)
     return pubs, new_folder
