@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carecohort.config import new_run_dir, resolve_as_of
 from carecohort.operators.spine import month_spine as _month_spine
 from carecohort.plans import access as _access
+from carecohort.plans import anonymise as _anonymise
 from carecohort.plans import asof as _asof
 from carecohort.plans import dm as _dm
 from carecohort.plans import cohort as _cohort
@@ -553,3 +554,8 @@ def facility_monthly_uploads(spark: SparkSession, tables_dir: str, as_of: AsOf =
 def patient_identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patient ids whose uploaded rows describe different people."""
     return _uploads.patient_identity_conflicts(load_tables(spark, tables_dir))
+
+
+def anonymise_line_list(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """A shareable copy of the line lists: people and facilities replaced consistently."""
+    return _anonymise.anonymise_line_list(load_tables(spark, tables_dir).line_list, key)
