@@ -5,7 +5,8 @@ vector after its list's centre is stored as one code byte per subspace. A query
 vector visits every list whose members may lie within the radius, estimates its
 distance to all members from tables of subspace distances, and compares exact
 cosines, in double precision, wherever the estimate and the known error of the
-code leave a link possible. All vectors are queries and all are indexed.
+code leave a link possible. All vectors are queries and all are indexed; a pair
+is compared once, from the end whose list comes first, and counts at both ends.
 
 Only the quantisers are fitted on a bounded sample. Equal vectors are one entry
 with a count, and lists too long for one task are split into pairs of blocks.
@@ -70,23 +71,30 @@ class Quantisers:
         lost = parts - self.codes[np.arange(SUBSPACES), found]
         return found.astype(np.uint8), np.sqrt((lost**2).sum((1, 2)))
 
-    def probes(self, x: np.ndarray, radius: float) -> np.ndarray:
-        """(vector, list) flags: whether a vector within ``radius`` of x may belong to the list.
+    def margins(self, radius: float) -> np.ndarray:
+        """(own list, other list): how much farther another centre may be, in squares, for that list to be visited.
 
-        It does if it crosses the plane between x's own centre and the other one.
-        How far links lean on that plane depends on how much close vectors differ
-        in its direction: by ``radius / sqrt(d)`` if they differ in all directions
-        alike, by up to the radius if they differ in few. Lists beyond :data:`LEAN`
-        times the larger of the even and the measured spread are left out.
+        A vector within ``radius`` belongs to another list if it crosses the
+        plane between the two centres. How far links lean on that plane depends
+        on how much close vectors differ in its direction: by
+        ``radius / sqrt(d)`` if they differ in all directions alike, by up to the
+        radius if they differ in few. Lists beyond :data:`LEAN` times the larger
+        of the even and the measured spread are left out.
         """
-        gap = (self.lists**2).sum(1) - 2 * x @ self.lists.T
-        own = gap.argmin(1)
-        apart = np.sqrt(np.maximum(((self.lists[own][:, None] - self.lists[None]) ** 2).sum(2), 1e-12))
-        cross = self.lists @ self.spread @ self.lists.T
+        length, cross = (self.lists**2).sum(1), self.lists @ self.spread @ self.lists.T
+        apart = np.sqrt(np.maximum(length[:, None] + length - 2 * self.lists @ self.lists.T, 1e-12))
         along = np.diag(cross)[:, None] + np.diag(cross) - 2 * cross
-        share = np.maximum(along[own] / apart**2, 1 / x.shape[1])
-        lean = np.minimum(1.0, LEAN * np.sqrt(share)) * radius
-        return (gap - gap.min(1, keepdims=True)) / (2 * apart) <= lean
+        share = np.maximum(along / apart**2, 1 / self.lists.shape[1])
+        return 2 * apart * np.minimum(1.0, LEAN * np.sqrt(share)) * radius
+
+    def probes(self, x: np.ndarray, own: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        """(vector, list) flags: the vector's own list and later ones that may hold close vectors.
+
+        Earlier lists are left to their own vectors, so two vectors are compared from one end only.
+        """
+        gap = (self.lists**2).sum(1) - 2 * x @ self.lists.T
+        near = gap - gap[np.arange(len(x)), own][:, None] <= margins[own]
+        return near & (np.arange(len(self.lists)) >= own[:, None])
 
 
 def fit(sample: np.ndarray, rows: int) -> Quantisers:
@@ -117,7 +125,8 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def _entries(vectors: DataFrame, q: Quantisers, width: int, radius: float) -> DataFrame:
-    """A row per vector in its own list (query false) and per list it visits (query true)."""
+    """A row per vector in its own list (query false) and per list it visits (query true; ``guest`` if not its own)."""
+    margins = q.margins(radius)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,20 +134,22 @@ def _entries(vectors: DataFrame, q: Quantisers, width: int, radius: float) -> Da
                 part = batch.slice(at, 512)
                 unit = _unit(_matrix(part.column("vector"), width))
                 own = nearest(unit, q.lists)
-                row, probe = np.nonzero(q.probes(unit, radius))
+                row, probe = np.nonzero(q.probes(unit, own, margins))
                 rows = np.concatenate([np.arange(len(own)), row])
                 query = np.arange(len(rows)) >= len(own)
+                guest = query & (own[rows] != np.concatenate([own, probe]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.concatenate([own, probe])),
                         pa.array(query),
+                        pa.array(guest),
                         *(part.column(c).take(pa.array(rows)) for c in ("node", "copies", "vector")),
                     ],
-                    ["list", "query", "node", "copies", "vector"],
+                    ["list", "query", "guest", "node", "copies", "vector"],
                 )
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    return vectors.mapInArrow(run, f"list long, query boolean, node long, copies long, vector {kind}")
+    return vectors.mapInArrow(run, f"list long, query boolean, guest boolean, node long, copies long, vector {kind}")
 
 
 def _compare(q: Quantisers, width: int, cosine: float):
@@ -148,7 +159,7 @@ def _compare(q: Quantisers, width: int, cosine: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         column = lambda n: table[n].chunk(0) if table.num_rows else table[n].combine_chunks()
-        query, node, copies = (column(n).to_numpy(zero_copy_only=False) for n in ("query", "node", "copies"))
+        query, guest, node, copies = (column(n).to_numpy(zero_copy_only=False) for n in ("query", "guest", "node", "copies"))
         unit = _unit(_matrix(column("vector"), width))
         asks, member = np.flatnonzero(query), np.flatnonzero(~query)
         if not len(asks) or not len(member):  # one side of a pair of blocks may be empty
@@ -168,13 +179,14 @@ def _compare(q: Quantisers, width: int, cosine: float):
             linked = (exact >= cosine) & (node[i] != node[j])
             i, j = i[linked], j[linked]
             counts += np.bincount(i, copies[j], len(query)).astype(np.int64)
+            away = guest[i]  # the members of other lists do not ask back
+            counts += np.bincount(j[away], copies[i[away]], len(query)).astype(np.int64)
             # one portion's links shrink to stars before the next is compared
             n, r = local_roots(node[i], node[j])
             ends.append(np.stack([n, r]))
         found, root = local_roots(*np.concatenate(ends, 1))
-        order = np.argsort(node[asks])
-        at = asks[order[np.searchsorted(node[asks], found, sorter=order).clip(max=len(asks) - 1)]]
-        links = np.where(node[at] == found, counts[at], 0)
+        counted = np.flatnonzero(counts)
+        links = np.bincount(np.searchsorted(found, node[counted]), counts[counted], len(found)).astype(np.int64)
         return pa.table({"node": found, "links": links, "root": root})
 
     return run

@@ -134,9 +134,11 @@ def test_lists_hold_links_of_correlated_vectors(strong):
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     q = embedding_dedup.fit(x, len(x))
     i, j = np.nonzero(np.triu(x @ x.T >= 0.9, 1))
-    i, j = np.append(i, j), np.append(j, i)
-    found = q.probes(x, np.sqrt(0.2))[i, embedding_dedup.nearest(x, q.lists)[j]]
-    assert found.mean() > 0.98
+    own = embedding_dedup.nearest(x, q.lists)
+    visits = q.probes(x, own, q.margins(np.sqrt(0.2)))
+    one, other = visits[i, own[j]], visits[j, own[i]]
+    assert (one | other).mean() > 0.98
+    assert not (one & other & (own[i] != own[j])).any()  # no pair is compared from both ends
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
