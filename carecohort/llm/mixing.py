@@ -29,7 +29,7 @@ from carecohort.operators.numbering import number_rows
 #: Relative distance to the target at which the solution ends, and the most iterations towards it.
 TOLERANCE, ITERATIONS = 1e-9, 100
 #: Documents of one source whose copies are rounded together.
-PORTION = 50_000
+PORTION = 5_000
 
 
 def word_counts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
