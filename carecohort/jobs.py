@@ -557,5 +557,7 @@ def patient_identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def anonymise_line_list(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
-    """A shareable copy of the line lists: people and facilities replaced consistently."""
-    return _anonymise.anonymise_line_list(load_tables(spark, tables_dir).line_list, key)
+    """A shareable copy of the line lists: people and facilities replaced consistently; the columns that name a row first."""
+    copy = _anonymise.anonymise_line_list(load_tables(spark, tables_dir).line_list, key)
+    first = ["source_file", "row_no", "uploaded_at"]
+    return copy.select(*first, *(c for c in copy.columns if c not in first))
