@@ -82,3 +82,12 @@ def test_edited_paragraphs_repeated_rows_and_odd_texts(spark):
     assert [r["kept"] for r in of(None)] == [True] and [r["kept"] for r in of(9)] == [False, False]
     assert not any(of(doc) for doc in (0, 1, 2, 3, 5, 6))
     assert found(spark, odd[:3]) == []
+
+
+def test_near_copies_of_paragraphs_are_found(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    lines = [(r["doc_id"], line.lower().split()) for r in docs.collect() for line in (r["text"] or "").split("\n")]
+    sets = [(doc, {tuple(w[i : i + 5]) for i in range(len(w) - 4)}) for doc, w in lines if len(w) >= 20]
+    alike = lambda a, b: a & b and len(a & b) >= 0.8 * len(a | b)
+    want = {doc for i, (doc, a) in enumerate(sets) for j, (_, b) in enumerate(sets) if i != j and alike(a, b)}
+    assert want and want <= {r["doc_id"] for r in repeated_passages(docs).collect()}
