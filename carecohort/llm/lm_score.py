@@ -11,6 +11,8 @@ Counts come from every document and stay in tables that grow with them. Document
 are dealt into portions of bounded size. Each portion adds its own n-grams up, the
 sums over all portions come back to the portions that hold the n-gram, and there
 its documents are scored. So an n-gram has one row per portion, however common it is.
+A document's own counts are left out of both models while it is scored, for else
+the documents of the target would seem closer to it than others like them.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecohort.config import ensure_checkpoint_dir
@@ -56,6 +58,12 @@ def tally(codes: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return marked[first] >> 1, of_target, np.diff(first, append=len(marked))
 
 
+def own_counts(codes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For every token, how often its code occurs in its own text. ``codes`` are below 2**32."""
+    _, at, times = np.unique(text << 32 | codes, return_inverse=True, return_counts=True)
+    return times[at]
+
+
 def token_losses(counts: Sequence[np.ndarray], vocabulary: int) -> np.ndarray:
     """Loss in bits of every token from its four counts, in the order of :func:`ngram_codes`."""
     pair, context, token, everything = counts
@@ -96,9 +104,13 @@ def _operators(docs: DataFrame, tokenizer_json: str):
         order = np.argsort(sums["code"].to_numpy())
         known = sums["code"].to_numpy()[order]
         places = [np.searchsorted(known, codes) for codes in ngram_codes(tokens, lengths)]
-        target, background = ([sums[model].to_numpy()[order][at] for at in places] for model in ("target", "background"))
         text, means = np.repeat(np.arange(len(lengths)), lengths), []
-        for counts in (target, [n * (target[3] / background[3]) for n in background]):
+        own = [own_counts(at, text) for at in places]
+        of_target = table["is_target"].to_numpy()[text]
+        target = [sums["target"].to_numpy()[order][at] - n * of_target for at, n in zip(places, own)]
+        background = [sums["background"].to_numpy()[order][at] - n for at, n in zip(places, own)]
+        scale = target[3] / np.maximum(background[3], 1)
+        for counts in (target, [n * scale for n in background]):
             total = np.bincount(text, token_losses(counts, shared.value["tokenizer"].size), len(lengths))
             means.append(pa.array(total / np.maximum(lengths, 1), mask=lengths == 0))
         return pa.table({"id": table["id"], "n_tokens": lengths, "target_loss": means[0], "background_loss": means[1]})
@@ -119,8 +131,9 @@ def score_documents(
     Losses are bits per token; ``score`` is the background loss less the target
     loss, so higher means closer to the documents named in ``targets``. A NULL or
     empty text has no tokens, NULL losses and score 0. Without target documents
-    all scores are 0. Target documents are part of their model, so they score higher
-    than others that are as close.
+    all scores are 0, and so is that of a target document without others. Repeated
+    rows are scored each, and each counts for the others; an empty table gives no
+    rows; other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -128,9 +141,9 @@ def score_documents(
     portion = F.pmod(F.xxhash64("id", "text"), F.lit(size // PORTION + 1))
     dealt = mark_targets(slim, "id", targets, target_id).withColumn("portion", portion)
     count, score, scored = _operators(slim, tokenizer_json)
-    everywhere = Window.partitionBy("code")
-    sums = dealt.groupBy("portion").applyInArrow(count, COUNTS).select(
-        "portion", "code", *(F.sum(model).over(everywhere).alias(model) for model in ("target", "background"))
-    )
+    # written out, since they are read twice: to be added up, and to say which portions need a sum
+    counts = dealt.groupBy("portion").applyInArrow(count, COUNTS).checkpoint()
+    totals = counts.groupBy("code").agg(*(F.sum(model).alias(model) for model in ("target", "background")))
+    sums = counts.select("portion", "code").join(totals, "code").select("portion", "code", "target", "background")
     found = dealt.groupBy("portion").cogroup(sums.groupBy("portion")).applyInArrow(score, scored)
     return found.withColumn("score", F.coalesce(F.col("background_loss") - F.col("target_loss"), F.lit(0.0)))
