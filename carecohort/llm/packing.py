@@ -4,14 +4,16 @@ Only the histogram of piece lengths (at most one count per length) decides the
 packing. It is a covering linear program over configurations, the multisets of
 lengths that fit one sequence. Multiplicative weights solve it: each round a
 knapsack dynamic program finds the configuration worth most under the current
-weights, and the lengths it covers lose weight. A quarter of the fractional solution
-is rounded to whole sequences and best fit places what is left. The plan says how
-many sequences have each configuration; pieces then find their places by their
+weights, and the lengths it covers lose weight; a length whose pieces are all covered
+drops out. The solution is rounded down to whole sequences. It ends when the lengths
+still open no longer fill a sequence, and best fit places what is left then. The plan
+says how many sequences have each configuration; pieces then find their places by their
 rank among those of the same length, so the rows never leave the cluster.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -25,11 +27,12 @@ from pyspark.sql import functions as F
 from carecohort.config import ensure_checkpoint_dir
 from carecohort.llm.tokens import TextTokenizer
 
-#: Rounds of the multiplicative-weights solver, and how strongly a covered length loses weight.
-ROUNDS = 200
-RATE = 0.5
-#: Share of the fractional solution turned into whole sequences; best fit needs some pieces of every length.
-ROUNDED_SHARE = 0.25
+#: How strongly a length loses weight by the time all its pieces are covered.
+RATE = 1.0
+#: Lengths that one knapsack chooses from; the next round takes others, so all lengths have their turn.
+PRICED_LENGTHS = 256
+#: The program ends when the best configuration leaves more than this share of a sequence empty.
+GAP = 0.01
 #: Rows of equal length that one task ranks.
 RANKED_TOGETHER = 2000
 
@@ -66,47 +69,44 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: st
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, PIECES)
 
 
-def best_configuration(worth: np.ndarray) -> dict[int, int]:
-    """Knapsack pricing: the lengths, with repeats, of most total worth that fit ``len(worth) - 1`` tokens."""
-    capacity = len(worth) - 1
-    best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for room in range(1, capacity + 1):
-        total = best[room - 1 :: -1][:room] + worth[1 : room + 1]
-        k = int(total.argmax())
-        if total[k] > best[room - 1]:
-            best[room], last[room] = total[k], k + 1
-        else:
-            best[room] = best[room - 1]
+def best_configuration(worth: dict[int, float], pieces: dict[int, int], capacity: int) -> dict[int, int]:
+    """Knapsack pricing: the lengths of most total worth that fit ``capacity`` tokens, each at most ``pieces`` times."""
+    best, bundles = np.zeros(capacity + 1), []
+    for n in sorted(pieces, reverse=True):
+        left, bundle = min(pieces[n], capacity // n), 1
+        while left > 0:  # bundles of 1, 2, 4, ... and the rest make up every number of pieces
+            k = min(bundle, left)
+            with_bundle = best[: -n * k] + worth[n] * k
+            better = with_bundle > best[n * k :]
+            best[n * k :][better] = with_bundle[better]
+            bundles.append((n, k, better))
+            left, bundle = left - k, bundle * 2
     found: dict[int, int] = {}
     room = capacity
-    while room:
-        if last[room]:
-            found[int(last[room])] = found.get(int(last[room]), 0) + 1
-        room -= int(last[room]) or 1
+    for n, k, better in reversed(bundles):
+        if room >= n * k and better[room - n * k]:
+            found[n] = found.get(n, 0) + k
+            room -= n * k
     return found
 
 
 def fractional_configurations(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], float]]:
     """Configurations and how often each is used, solving the covering program approximately."""
-    lengths = np.array(sorted(counts))
-    demand = np.zeros(capacity + 1)
-    demand[lengths] = [counts[n] for n in lengths]
-    rounds = min(ROUNDS, 4 * int(demand.sum()) + 1)
-    step = float(demand @ np.arange(capacity + 1)) / capacity / rounds
-    cover = np.zeros(capacity + 1)
-    used: dict[tuple, float] = {}
-    for _ in range(rounds):
-        worth = np.full(capacity + 1, -np.inf)
-        # a length's worth per token falls as more of its demand is covered
-        worth[lengths] = lengths * np.exp(-RATE * cover[lengths] / demand[lengths])
-        found = best_configuration(worth)
-        # configurations that outnumber the rows of a length would cover nothing more
-        size = max(1.0, min(step, min(counts[n] / k for n, k in found.items())))
+    cover = dict.fromkeys(sorted(counts), 0.0)
+    used: list[tuple[dict[int, int], float]] = []
+    while open_ := [n for n in cover if counts[n] - cover[n] >= 1]:
+        stride = -(-len(open_) // PRICED_LENGTHS)
+        priced = open_[len(used) % stride :: stride]
+        # a length's worth per token falls as more of its pieces are covered
+        worth = {n: n * math.exp(-RATE * cover[n] / counts[n]) for n in priced}
+        found = best_configuration(worth, {n: int(counts[n] - cover[n]) for n in priced}, capacity)
+        if sum(n * k for n, k in found.items()) < (1 - GAP) * capacity:
+            break
+        times = min((counts[n] - cover[n]) / k for n, k in found.items())
         for n, k in found.items():
-            cover[n] += k * size
-        key = tuple(sorted(found.items(), reverse=True))
-        used[key] = used.get(key, 0.0) + size
-    return [(dict(key), times) for key, times in used.items()]
+            cover[n] += k * times
+        used.append((found, times))
+    return used
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, list[tuple[int, int]]]]:
@@ -116,13 +116,11 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, lis
     if not left:
         return plan
     for found, times in fractional_configurations(left, capacity):
-        # only configurations without a gap: best fit fills the others better than rounding does
-        if sum(n * k for n, k in found.items()) == capacity:
-            whole = min(int(times * ROUNDED_SHARE), *(left[n] // k for n, k in found.items()))
-            if whole:
-                plan.append((whole, list(found.items())))
-                for n, k in found.items():
-                    left[n] -= whole * k
+        whole = min(int(times), *(left[n] // k for n, k in found.items()))
+        if whole:
+            plan.append((whole, list(found.items())))
+            for n, k in found.items():
+                left[n] -= whole * k
     left = {n: c for n, c in left.items() if c}
     return plan + best_fit(left, capacity)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -94,7 +95,70 @@ def test_language_model_tells_words_of_like_spelling(spark, monkeypatch, portion
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = lm_score.score_documents(docs, docs.where("doc_id % 2 = 1 and doc_id < 20"), tokenizer_file()).collect()
     assert len(got) == 40 and all((r["score"] > 0) == (r["id"] % 2 == 1) for r in got)
-    assert len({(r["id"] % 2, round(r["score"], 9)) for r in got}) == 2
+    # equal texts score alike, but for those of the target: their model lacks one copy, their own
+    assert len({(r["id"] % 2, r["id"] % 2 and r["id"] < 20, round(r["score"], 9)) for r in got}) == 3
+
+
+def plain_losses(texts: dict[int, str], doc: int, model: set[int], scale_to: set[int], size: int) -> float:
+    """Mean loss of one document under a model of the other documents of ``model``, by counting in dictionaries."""
+    encode = Tokenizer.from_file(tokenizer_file()).encode
+    ids = {d: encode(t, add_special_tokens=False).ids for d, t in texts.items()}
+    pair, context, token = Counter(), Counter(), Counter()
+    for d in model - {doc}:
+        for before, after in zip([None, *ids[d]], ids[d]):
+            pair[before, after] += 1
+            context[before] += 1
+            token[after] += 1
+    everything = token.total()
+    scale = sum(len(ids[d]) for d in scale_to - {doc}) / everything
+    prior, losses = lm_score.PRIOR, []
+    for before, after in zip([None, *ids[doc]], ids[doc]):
+        share = (token[after] * scale + prior / size) / (everything * scale + prior)
+        losses.append(-np.log2((pair[before, after] * scale + prior * share) / (context[before] * scale + prior)))
+    return float(np.mean(losses))
+
+
+def test_scores_equal_plain_counting(spark, monkeypatch):
+    monkeypatch.setattr(lm_score, "PORTION", 60)
+    rng = np.random.default_rng(4)
+    words = ["river", "stone", "cloud", "the", "of", "né", "42", "\n"]
+    texts = {i: " ".join(rng.choice(words, rng.integers(1, 30))) for i in range(12)} | {12: "the river", 13: "the river"}
+    rows = [(i, t, "x") for i, t in texts.items()] + [(20, None, "x"), (21, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, portion string")
+    target = {0, 1, 2, 12, 21}
+    size = TextTokenizer(open(tokenizer_file(), encoding="utf-8").read()).size
+    got = {r["id"]: r for r in lm_score.score_documents(docs, docs.where(F.col("doc_id").isin(*target)), tokenizer_file()).collect()}
+    assert len(got) == len(rows) and got[20]["score"] == got[21]["score"] == 0
+    known = target & set(texts)
+    for doc in texts:
+        assert np.isclose(got[doc]["target_loss"], plain_losses(texts, doc, known, known, size))
+        assert np.isclose(got[doc]["background_loss"], plain_losses(texts, doc, set(texts), known, size))
+
+
+def test_scores_of_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert lm_score.score_documents(docs, docs, tokenizer_file()).count() == 0
+
+
+def test_most_sequences_come_from_the_program():
+    rng = np.random.default_rng(5)
+    counts = dict(Counter(np.clip(rng.lognormal(5.5, 1, 20_000), 1, 2047).astype(int).tolist()))
+    program = sum(int(times) for _, times in packing.fractional_configurations(counts, 2048))
+    planned = sum(sequences for sequences, _ in packing.plan_sequences(counts, 2048))
+    assert program > planned / 2
+    assert planned <= 1.01 * sum(n * k for n, k in counts.items()) / 2048 + 1
+
+
+def test_best_configuration_equals_trying_all():
+    rng = np.random.default_rng(6)
+    for _ in range(30):
+        pieces = {int(n): int(rng.integers(1, 4)) for n in rng.integers(1, 15, 4)}
+        worth = {n: float(rng.random()) * n for n in pieces}
+        choices = product(*(range(k + 1) for k in pieces.values()))
+        totals = [sum(worth[n] * k for n, k in zip(pieces, c)) for c in choices if sum(n * k for n, k in zip(pieces, c)) <= 20]
+        found = packing.best_configuration(worth, pieces, 20)
+        assert sum(n * k for n, k in found.items()) <= 20 and all(k <= pieces[n] for n, k in found.items())
+        assert np.isclose(sum(worth[n] * k for n, k in found.items()), max(totals))
 
 
 PAGE = """<html><body><header><h1>Site</h1><nav><a href=x>Home</a></nav></header><div class="cookie-notice">We use cookies</div>
