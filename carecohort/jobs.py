@@ -215,6 +215,11 @@ def org_descendants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _hier.org_descendants(load_tables(spark, tables_dir))
 
 
+def org_unit_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unit's place in the tree and the range of places below it."""
+    return _hier.org_unit_intervals(load_tables(spark, tables_dir))
+
+
 def org_ancestor_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ancestor names at levels 1-6 per unit."""
     return _hier.org_ancestor_names(load_tables(spark, tables_dir))

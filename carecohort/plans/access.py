@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecohort.functions.text import facility_slug
-from carecohort.plans.hierarchy import org_lineage_of
+from carecohort.plans.hierarchy import org_lineage_of, org_unit_intervals
 from carecohort.plans.overdue import overdue_patients
 from carecohort.tables import Tables
 
@@ -175,3 +175,26 @@ def user_scoped_overdue_patients(t: Tables) -> DataFrame:
     )
     cols = ["user_id", "patient_id", "org_unit_id", "last_visit_date", "last_call_date", "last_call_result"]
     return in_units.select(*cols).unionByName(no_unit.select(*cols))
+
+
+def overdue_patients_of_user(t: Tables, user_id: int, intervals: DataFrame | None = None) -> DataFrame:
+    """The overdue list that one user may see, without any table of (user, unit) pairs.
+
+    The user's grant is a single row. A facility grant becomes a range of unit
+    places, from ``intervals`` (a stored :func:`org_unit_intervals`) or numbered
+    anew. Users without access to patient lists, unknown users and those whose
+    facility names no unit get no rows.
+    """
+    own = lambda df: df.where(F.col("user_id") == user_id)
+    grant = own(_users(t)).join(own(user_access_level(t)), "user_id").join(own(user_landing_scope(t)), "user_id").first()
+    rows = overdue_patients(t).select("patient_id", "org_unit_id", "last_visit_date", "last_call_date", "last_call_result")
+    if grant is None or not (grant["is_admin"] or grant["access_level"] == "patients"):
+        return rows.where(F.lit(False))
+    if grant["scope"] == "global":
+        return rows
+    units = org_unit_intervals(t) if intervals is None else intervals
+    top = units.where(F.col("org_unit_id") == grant["facility_id"]).first()
+    if top is None:
+        return rows.where(F.lit(False))
+    visible = units.where(F.col("place").between(top["first_place"], top["last_place"])).select("org_unit_id")
+    return rows.join(visible, "org_unit_id", "left_semi").select(*rows.columns)

@@ -17,6 +17,7 @@ from carecohort.hierarchy_levels import (
     hierarchy_levels,
 )
 from carecohort.operators.closure import END_LOOP, END_ROOT, ancestor_pairs, ancestor_paths
+from carecohort.operators.intervals import tree_intervals
 from carecohort.tables import Tables
 
 NAMED_LEVELS = range(1, 7)
@@ -43,6 +44,13 @@ def org_descendants(t: Tables) -> DataFrame:
     return org_lineage(t).select(F.col("ancestor_id").alias("org_unit_id"), F.col("org_unit_id").alias("descendant_id"))
 
 
+def org_unit_intervals(t: Tables) -> DataFrame:
+    """(org_unit_id, place, first_place, last_place): the units below a unit, itself included, have places in its range."""
+    return tree_intervals(t.org_units).select(
+        F.col("node").alias("org_unit_id"), "place", F.col("first").alias("first_place"), F.col("last").alias("last_place")
+    )
+
+
 def org_ancestor_names(t: Tables) -> DataFrame:
     """Per unit, the name of its ancestor at each level 1-6 (smallest id if several)."""
     lin = org_lineage(t)
