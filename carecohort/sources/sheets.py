@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from carecohort.sources.line_list import LINE_LIST_COLUMNS
 
-#: Cells read from a line of a CSV sheet; the widest sheets have about thirty.
+#: Cells read from a line of a CSV sheet; the widest sheets have about thirty. A wider line is an error.
 CSV_CELLS = 256
-CSV_OPTIONS = {"header": "false", "multiLine": "true", "escape": '"'}
-CSV_SCHEMA = ", ".join(f"c{i} string" for i in range(CSV_CELLS))
+#: ``_line`` holds the text of lines that do not have exactly so many cells.
+CSV_OPTIONS = {"header": "false", "multiLine": "true", "escape": '"', "columnNameOfCorruptRecord": "_line"}
+CSV_SCHEMA = ", ".join([*(f"c{i} string" for i in range(CSV_CELLS)), "_line string"])
 SHEET_ROWS_SCHEMA = "row_id bigint, source_file string, uploaded_at timestamp_ntz, cells array<string>"
 
 
@@ -54,12 +55,23 @@ def as_uploaded_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def cell_count(line: Column) -> Column:
+    """Cells of a CSV line up to the last one that is not empty."""
+    unquoted = F.regexp_replace(line, '"[^"]*"', "x")
+    return F.length(F.regexp_replace(F.regexp_replace(unquoted, r"[,\s]+$", ""), "[^,]+", "")) + 1
+
+
 def csv_cells(raw: DataFrame) -> DataFrame:
-    """Lines read by :data:`CSV_SCHEMA` with the file they come from: (source_file, uploaded_at, cells)."""
+    """Lines read by :data:`CSV_SCHEMA` with the file they come from: (source_file, uploaded_at, cells).
+
+    Fails on a line with content beyond the last cell that is read, and names its file.
+    """
+    cells = F.array(*[f"c{i}" for i in range(CSV_CELLS)])
+    too_wide = F.concat(F.lit(f"more than {CSV_CELLS} cells in a line of "), F.col("_metadata.file_name"))
     return raw.select(
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
-        F.array(*[f"c{i}" for i in range(CSV_CELLS)]).alias("cells"),
+        F.when(cell_count(F.col("_line")) > CSV_CELLS, F.raise_error(too_wide)).otherwise(cells).alias("cells"),
     )
 
 

@@ -50,6 +50,20 @@ def test_each_sheet_is_read_by_its_own_headers(spark, uploads):
     assert short["tanggal_pendaftaran"] is None and a["source_file"] == "a.csv"
 
 
+@pytest.mark.parametrize("cells, fails", [(256, False), (257, True)])
+def test_cells_are_read_or_refused_but_never_dropped(spark, scratch_dir, cells, fails):
+    folder = tempfile.mkdtemp(prefix="wide-", dir=scratch_dir)
+    header = ["wilayah", *(f"x{i}" for i in range(cells - 2)), "nik"]
+    with open(f"{folder}/wide.csv", "w", encoding="utf-8") as f:
+        # empty cells at the end of a line are no content
+        f.write(",".join(header) + ",,,\n" + "Utara," + '"a,b"' + "," * (cells - 2) + "805\n")
+    if fails:
+        with pytest.raises(Exception, match="more than 256 cells in a line of wide.csv"):
+            read_csv_sheets(spark, folder).collect()
+    else:
+        assert [r["nik"] for r in read_csv_sheets(spark, folder).collect()] == ["805"]
+
+
 def _all(store: TableStore, name: str) -> list:
     df = store.read(name)
     return sorted(map(tuple, df.select(sorted(df.columns)).collect()), key=repr)
