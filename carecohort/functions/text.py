@@ -27,6 +27,11 @@ def phone_digits(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"[^0-9]", "")
 
 
+def comparable_name(c: Column | str) -> Column:
+    """A name to compare: case, outer spaces and the length of inner runs of spaces don't matter; '' is none."""
+    return F.nullif(F.trim(F.regexp_replace(F.lower(_col(c)), " +", " ")), F.lit(""))
+
+
 def is_contactable(c: Column | str) -> Column:
     """A phone number with at least eight digits; false for NULL."""
     return F.coalesce(F.length(phone_digits(c)) >= 8, F.lit(False))

@@ -31,6 +31,7 @@ from carecohort.plans import overdue as _overdue
 from carecohort.plans import patients as _patients
 from carecohort.plans import publish as _publish
 from carecohort.plans import readings as _readings
+from carecohort.plans import recover_ids as _recover
 from carecohort.plans import supplied_csv as _supplied
 from carecohort.plans import upload_quality as _uploads
 from carecohort.hierarchy_levels import configured_levels, sync_levels
@@ -566,3 +567,20 @@ def anonymise_line_list(spark: SparkSession, tables_dir: str, key: str | None =
     copy = _anonymise.anonymise_line_list(load_tables(spark, tables_dir).line_list, key)
     first = ["source_file", "row_no", "uploaded_at"]
     return copy.select(*first, *(c for c in copy.columns if c not in first))
+
+
+def line_list_cell_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates and readings in accepted line-list rows that ingestion loses or misreads."""
+    return _uploads.line_list_cell_errors(load_tables(spark, tables_dir))
+
+
+def late_visit_estimates(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Visits per district and month, with the number to expect once late line lists are in."""
+    return _uploads.late_visit_estimates(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+def recover_patient_ids(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The patients behind uploaded rows without a usable id; the line list with recovered ids is written as a table."""
+    store = TableStore(spark, output_dir or new_run_dir(spark, "recover_patient_ids"))
+    rows = spark.read.parquet(store.write("line_list", _recover.with_recovered_ids(load_tables(spark, tables_dir))))
+    return rows.where("candidates is not null").select("source_file", "row_no", "uploaded_at", "candidates", "recovered_id")

@@ -177,8 +177,8 @@ def merge_patients(rows: DataFrame, patients: DataFrame, unit_paths: DataFrame)
     )
 
 
-def encounter_writes(rows: DataFrame) -> DataFrame:
-    """One row per encounter a line-list row writes, with what it writes there.
+def encounter_writes(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per encounter a line-list row writes, with what it writes there and the row's columns ``keep``.
 
     Both follow-up dates: the blood pressure goes to the hypertension date, the
     sugar to the diabetes date, a row with neither to the hypertension date.
@@ -206,7 +206,7 @@ def encounter_writes(rows: DataFrame) -> DataFrame:
     one = F.array(w(single, has_bp, has_sugar, fallback))
     writes = F.filter(F.when(both, split).otherwise(one), lambda x: x.isNotNull())
     return rows.select(
-        "patient_id", "ord", "path", "systolic", "diastolic", "sugar_type", "sugar_value", F.explode(writes).alias("_w")
+        "patient_id", "ord", "path", "systolic", "diastolic", "sugar_type", "sugar_value", *keep, F.explode(writes).alias("_w")
     ).select(
         "patient_id",
         F.col("_w.encounter_date").alias("encounter_date"),
@@ -219,6 +219,7 @@ def encounter_writes(rows: DataFrame) -> DataFrame:
         "diastolic",
         "sugar_type",
         "sugar_value",
+        *keep,
     )
 
 
