@@ -20,6 +20,7 @@ from carecohort.plans import anonymise as _anonymise
 from carecohort.plans import asof as _asof
 from carecohort.plans import dm as _dm
 from carecohort.plans import cohort as _cohort
+from carecohort.plans import dropout as _dropout
 from carecohort.plans import csv_load as _csv
 from carecohort.plans import hierarchy as _hier
 from carecohort.plans import htn as _htn
@@ -34,9 +35,11 @@ from carecohort.plans import readings as _readings
 from carecohort.plans import recover_ids as _recover
 from carecohort.plans import supplied_csv as _supplied
 from carecohort.plans import upload_quality as _uploads
+from carecohort.plans import withdraw as _withdraw
 from carecohort.hierarchy_levels import configured_levels, sync_levels
 from carecohort.sources import sheets as _sheets
 from carecohort.sources.store import TableStore
+from carecohort.streaming.episode_stream import EPISODES, start_episode_stream
 from carecohort.streaming.line_list_stream import start_line_list_stream
 from carecohort.tables import load_tables
 
@@ -584,3 +587,34 @@ def recover_patient_ids(spark: SparkSession, tables_dir: str, output_dir: str |
     store = TableStore(spark, output_dir or new_run_dir(spark, "recover_patient_ids"))
     rows = spark.read.parquet(store.write("line_list", _recover.with_recovered_ids(load_tables(spark, tables_dir))))
     return rows.where("candidates is not null").select("source_file", "row_no", "uploaded_at", "candidates", "recovered_id")
+
+
+def withdraw_uploads(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.date = dt.date(2026, 10, 1),
+    end: dt.date = dt.date(2026, 11, 1),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Visits that change when the line lists uploaded from ``start`` until before ``end`` are taken back; writes all tables."""
+    store = TableStore(spark, output_dir or new_run_dir(spark, "withdraw_uploads"))
+    return _withdraw.withdraw_uploads(load_tables(spark, tables_dir), start, end, store)
+
+
+def stream_uncontrolled_episodes(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each patient's episodes of uncontrolled blood pressure, kept current as line lists arrive."""
+    root = output_dir or new_run_dir(spark, "stream_uncontrolled_episodes")
+    arriving = f"{tables_dir}/line_list.parquet*"  # as a pattern, the table may be one file or a folder of files
+    start_episode_stream(spark, arriving, load_tables(spark, tables_dir), f"{root}/tables", f"{root}/checkpoint").awaitTermination()
+    return TableStore(spark, f"{root}/tables").read(EPISODES)
+
+
+def dropout_risk(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """How likely each patient under care is to stay away for the three months from ``as_of``.
+
+    By default that is the quarter of the reporting date, for which facilities plan their calls.
+    """
+    if as_of is None:
+        day = resolve_as_of(spark)
+        as_of = day.replace(month=day.month - (day.month - 1) % 3, day=1)
+    return _dropout.dropout_risk(load_tables(spark, tables_dir), resolve_as_of(spark, as_of))

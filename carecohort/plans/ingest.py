@@ -251,6 +251,17 @@ def merge_encounters(writes: DataFrame, encounters: DataFrame, unit_paths: DataF
     )
 
 
+def stored_readings(readings: DataFrame, encounters: DataFrame, values: tuple[str, ...]) -> DataFrame:
+    """Stored readings by (patient_id, encounter_date)."""
+    enc = encounters.select(F.col("id").alias("encounter_id"), "patient_id", "encounter_date")
+    return (
+        readings.join(enc, "encounter_id")
+        .groupBy("patient_id", "encounter_date")
+        .agg(F.max(F.struct("id", *values)).alias("_s"))
+        .select("patient_id", "encounter_date", *[F.col(f"_s.{v}").alias(v) for v in values])
+    )
+
+
 def merge_readings(
     writes: DataFrame,
     readings: DataFrame,
@@ -267,13 +278,7 @@ def merge_readings(
         .agg(F.max(F.struct("ord", *values)).alias("_w"))
         .select("patient_id", "encounter_date", *[F.col(f"_w.{v}").alias(s) for v, s in zip(values, stored_values)])
     )
-    enc = encounters.select(F.col("id").alias("encounter_id"), "patient_id", "encounter_date")
-    stored = (
-        readings.join(enc, "encounter_id")
-        .groupBy("patient_id", "encounter_date")
-        .agg(F.max(F.struct("id", *stored_values)).alias("_s"))
-        .select("patient_id", "encounter_date", *[F.col(f"_s.{s}").alias(s) for s in stored_values])
-    )
+    stored = stored_readings(readings, encounters, stored_values)
     keep = stored.join(written.select("patient_id", "encounter_date"), ["patient_id", "encounter_date"], "left_anti")
     return written.unionByName(keep)
 

@@ -47,7 +47,10 @@ def is_blank(c: str = "wilayah") -> Column:
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy parsing when the input has
     fewer splits than the cluster's parallelism (e.g. one large sheet file).
-    Inputs with many splits are left as they are: no extra shuffle at scale."""
+    Inputs with many splits are left as they are: no extra shuffle at scale.
+    So are streams, whose splits are not known beforehand."""
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)

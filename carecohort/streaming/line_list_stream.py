@@ -48,6 +48,17 @@ def _arriving(stream: DataFrame, kind: str) -> DataFrame:
     return stream.withColumn("line_pos", position)
 
 
+def arriving_line_lists(
+    spark: SparkSession, upload_dir: str, max_files_per_trigger: int | None = None, kind: str = "line_list"
+) -> DataFrame:
+    """What arrives in ``upload_dir``, as a stream."""
+    fmt, schema, options = ARRIVALS[kind]
+    reader = spark.readStream.schema(schema).options(**options)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _arriving(reader.format(fmt).load(upload_dir), kind)
+
+
 def _line_list_rows(batch: DataFrame, kind: str) -> DataFrame:
     if kind == "csv":
         return sheets.as_uploaded_rows(sheets.numbered(batch))
@@ -87,11 +98,7 @@ def start_line_list_stream(
     ``kind`` names what arrives (see :data:`ARRIVALS`).
     """
     store = TableStore(spark, store_root)
-    fmt, schema, options = ARRIVALS[kind]
-    reader = spark.readStream.schema(schema).options(**options)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = _arriving(reader.format(fmt).load(upload_dir), kind)
+    stream = arriving_line_lists(spark, upload_dir, max_files_per_trigger, kind)
     writer = (
         stream.writeStream.foreachBatch(lambda df, batch_id: apply_batch(base, store, _line_list_rows(df, kind), batch_id))
         .option("checkpointLocation", checkpoint_dir)
