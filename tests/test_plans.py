@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from carecohort import jobs
+from carecohort.plans.overdue import returned_after_first_call
+from carecohort.tables import load_tables
 
 AS_OF = "2026-12-15"
 MONTHLY = (
@@ -32,3 +34,8 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     text = plan_text(jobs.patients_registered(spark, sf0001, AS_OF))
     assert "patient_name" not in text and "phone_number" not in text
     assert "systolic_bp" not in text  # existence of a reading needs only its encounter id
+
+
+def test_calls_are_not_copied_for_each_day_after_them(spark, sf0001):
+    text = plan_text(returned_after_first_call(load_tables(spark, sf0001)))
+    assert "Generate" not in text and "Join" not in text
