@@ -39,3 +39,8 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_calls_are_not_copied_for_each_day_after_them(spark, sf0001):
     text = plan_text(returned_after_first_call(load_tables(spark, sf0001)))
     assert "Generate" not in text and "Join" not in text
+
+
+def test_patients_are_never_broadcast_to_calls(spark, sf0001):
+    for job in (jobs.overdue_returned_to_care, jobs.overdue_patients_called):
+        assert "Broadcast" not in plan_text(job(spark, sf0001))
