@@ -31,3 +31,9 @@ def test_every_pair_of_details_counts_once(spark):
         ("ana", "1960-01-01", None): (30, None),
         ("budi", "1999-09-09", "88888888"): (1, 60),
     }
+
+
+def test_people_are_not_broadcast(spark):
+    who = ("ana", "1960-01-01", "77777777")
+    found = patients_behind(spark.createDataFrame([(who,)], WHO), spark.createDataFrame([(1, who)], f"patient_id long, {WHO}"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
