@@ -71,7 +71,14 @@ SUMS = {
 SUMS_FOLDER = "_sums"
 
 
+def with_sorted_patients(t: Tables) -> Tables:
+    """``t`` with patients that are joined by sorting. Views are written at the same time, so
+    a broadcast of all patients for each of them would fill the driver's memory."""
+    return t.replace(patients=t.patients.hint("merge")).with_derived(**t.derived)
+
+
 def compute_sums(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
+    t = with_sorted_patients(t)
     return {name: build(t, as_of) for name, (build, _) in SUMS.items()}
 
 
@@ -108,6 +115,7 @@ def monthly_views(t: Tables, as_of: dt.date, sums: dict[str, DataFrame]) -> dict
 
 
 def patient_views(t: Tables) -> dict[str, DataFrame]:
+    t = with_sorted_patients(t)
     return {"overdue_patients": overdue.overdue_patients(t), "cohort_patient_details": cohort.cohort_patient_details(t)}
 
 

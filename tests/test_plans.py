@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from carecohort import jobs
 from carecohort.plans.overdue import returned_after_first_call
+from carecohort.plans.publish import compute_sums, with_staged_events
 from carecohort.tables import load_tables
 
 AS_OF = "2026-12-15"
@@ -44,3 +47,9 @@ def test_calls_are_not_copied_for_each_day_after_them(spark, sf0001):
 def test_patients_are_never_broadcast_to_calls(spark, sf0001):
     for job in (jobs.overdue_returned_to_care, jobs.overdue_patients_called):
         assert "Broadcast" not in plan_text(job(spark, sf0001))
+
+
+def test_a_publication_does_not_broadcast_patients(spark, sf0001, tmp_path):
+    sums = compute_sums(with_staged_events(load_tables(spark, sf0001), str(tmp_path)), dt.date.fromisoformat(AS_OF))
+    for name in ("under_care", "category", "diabetes_under_care"):
+        assert "BroadcastHashJoin" not in plan_text(sums[name]), name
