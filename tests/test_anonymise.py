@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from carecohort.functions.text import patient_key
 from carecohort.plans import anonymise
@@ -48,3 +49,17 @@ def test_nothing_and_blank_values_stay(spark, raw):
         for blank in (f"{column} is null", f"{column} = ''"):
             assert got.where(blank).count() == raw.where(blank).count()
     assert got.where("nik is null").count() == raw.where("nik is null").count()
+
+
+def test_patient_ids_and_phone_numbers_are_replaced_without_moving_rows(spark, raw, monkeypatch):
+    monkeypatch.setattr(anonymise, "BROADCAST_ROWS", 0)
+    out = anonymise.with_codes(raw, "nik", patient_key("nik").cast("string"), "made up for the test")
+    plan = anonymise.with_codes(out, "no_telp", F.col("no_telp"), "made up for the test")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_different_numbers_never_share_a_code(spark):
+    rows = spark.range(40).select(F.col("id").cast("string").alias("no_telp"))
+    # of 40 values on 1024 codes, two share one in every second attempt
+    for key in ("a", "b", "c", "d", "e"):
+        assert anonymise.with_codes(rows, "no_telp", F.col("no_telp"), key, bits=10).distinct().count() == 40
