@@ -33,6 +33,13 @@ CLEAN_COLUMNS = (
     "call_result", "removed_reason", "level_1", "level_2", "level_3", "level_4", "level_5", "level_6",
 )
 
+#: Typed date columns and the sheet columns they are read from; those in DAYS have no time of day.
+DATE_COLUMNS = {
+    "birth_date": "tgl_lahir", "registration_date": "tanggal_pendaftaran", "last_visit": "kunjungan_terakhir",
+    "htn_followup": "tgl_kunjungan_ht", "dm_followup": "tgl_kunjungan_dm", "scheduled_date": "tgl_terjadwal", "call_date": "tgl_panggilan",
+}
+DAYS = ("birth_date", "scheduled_date", "call_date")
+
 
 def file_order() -> Column:
     """Sort key of the order in which rows are applied; rows sharing upload time,
@@ -63,7 +70,7 @@ REASON_BLANK = "blank"
 def typed_rows(raw: DataFrame) -> DataFrame:
     """Every line-list row typed once: the clean columns, ``reason`` ('blank',
     'no_registration_date', 'bad_patient_id' or NULL when accepted) and the
-    masked national id. Jobs that need several of the derived views (rejects,
+    masked national id of refused rows. Jobs that need several of the derived views (rejects,
     audit, accepted rows) stage this table once instead of re-parsing."""
     ll = spread(as_line_list(raw))
     sugar = clean_reading("gula_darah")
@@ -76,6 +83,8 @@ def typed_rows(raw: DataFrame) -> DataFrame:
         if default is not None:
             value = F.coalesce(value, F.lit(default))
         levels.append(value.alias(f"level_{level}"))
+    # one expression for all date columns: written out for each, the generated code is too long to be compiled
+    dates = F.transform(F.array(*DATE_COLUMNS.values()), lambda cell: parse_text_date(cell))
     typed = ll.select(
         "source_file",
         "row_no",
@@ -84,26 +93,25 @@ def typed_rows(raw: DataFrame) -> DataFrame:
         F.col("nama_pasien").alias("patient_name"),
         F.col("jenis_kelamin").alias("gender"),
         F.col("no_telp").alias("phone_number"),
-        F.to_date(parse_text_date("tgl_lahir")).alias("birth_date"),
-        parse_text_date("tanggal_pendaftaran").alias("registration_date"),
-        parse_text_date("kunjungan_terakhir").alias("last_visit"),
-        parse_text_date("tgl_kunjungan_ht").alias("htn_followup"),
-        parse_text_date("tgl_kunjungan_dm").alias("dm_followup"),
+        dates.alias("_dates"),
         clean_reading("sistole").alias("systolic"),
         clean_reading("diastole").alias("diastolic"),
         sugar.alias("sugar_value"),
         sugar_type.alias("sugar_type"),
-        F.to_date(parse_text_date("tgl_terjadwal")).alias("scheduled_date"),
-        F.to_date(parse_text_date("tgl_panggilan")).alias("call_date"),
         normalise_call_result("jenis_hasil").alias("call_result"),
         F.col("alasan_dihapus").alias("removed_reason"),
         *levels,
         is_blank().alias("_blank"),
-        mask_digits_but_last("nik").alias("nik_masked"),
+        "nik",
         "line_pos",
     )
+    for k, name in enumerate(DATE_COLUMNS):
+        date = F.col("_dates")[k]
+        typed = typed.withColumn(name, F.to_date(date) if name in DAYS else date)
     reason = F.when(F.col("_blank"), F.lit(REASON_BLANK)).otherwise(reject_reason())
-    return typed.withColumn("reason", reason).drop("_blank")
+    typed = typed.withColumn("reason", reason)
+    refused = F.col("reason") != REASON_BLANK
+    return typed.withColumn("nik_masked", F.when(refused, mask_digits_but_last("nik"))).drop("_blank", "_dates", "nik")
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:

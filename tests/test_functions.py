@@ -35,13 +35,13 @@ def test_clean_reading(spark):
 def test_parse_text_date(spark):
     values = [
         "5-1-2024", "05-01-2024", " 05-01-2024 ", "2024-01-05", "2024-01-05 10:30:00", "01-31-2024",
-        "1/31/2024", "31-02-2024", "25/12/2024", "45123", "", "NaN", None, "2024-1-5",
+        "1/31/2024", "31-02-2024", "25/12/2024", "45123", "", "NaN", None, "2024-1-5", "00-05-2024", "12-13-2024", "29-2-2023", "13-13-2024",
     ]
     got = one_col(spark, values, parse_text_date)
     d = dt.datetime
     want = [
         d(2024, 1, 5), d(2024, 1, 5), d(2024, 1, 5), d(2024, 1, 5), d(2024, 1, 5, 10, 30), d(2024, 1, 31),
-        d(2024, 1, 31), None, None, None, None, None, None, None,
+        d(2024, 1, 31), None, None, None, None, None, None, None, None, d(2024, 12, 13), None, None,
     ]
     assert got == want
 

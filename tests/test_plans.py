@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from carecohort import jobs
+from carecohort.plans.ingest import encounter_writes, merge_readings, stage_rows
+from carecohort.plans.line_list import typed_rows
 from carecohort.plans.overdue import returned_after_first_call
 from carecohort.plans.publish import compute_sums, with_staged_events
 from carecohort.tables import load_tables
@@ -53,3 +55,18 @@ def test_a_publication_does_not_broadcast_patients(spark, sf0001, tmp_path):
     sums = compute_sums(with_staged_events(load_tables(spark, sf0001), str(tmp_path)), dt.date.fromisoformat(AS_OF))
     for name in ("under_care", "category", "diabetes_under_care"):
         assert "BroadcastHashJoin" not in plan_text(sums[name]), name
+
+
+def test_readings_are_merged_without_broadcasting_encounters(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    values = ("systolic_bp", "diastolic_bp")
+    merged = merge_readings(
+        encounter_writes(stage_rows(t.line_list)), t.blood_pressures, t.encounters, "writes_bp", ("systolic", "diastolic"), values
+    )
+    assert "SortMergeJoin [encounter_id" in plan_text(merged)
+
+
+def test_dates_are_parsed_by_one_expression(spark, sf0001):
+    # written out for every date column, the code of the whole stage is too long to be compiled
+    text = typed_rows(load_tables(spark, sf0001).line_list)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("M/d/yyyy") == 1
