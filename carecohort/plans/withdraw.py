@@ -54,8 +54,10 @@ def withdraw_uploads(t: Tables, start: dt.date, end: dt.date, store: TableStore)
     uploaded = as_line_list(t.line_list)
     run_ingest(t, uploaded.where(~withdrawn), store)
 
-    taken = stage_rows(uploaded.where(withdrawn))
-    patients = taken.select("patient_id").distinct()
+    # written once, since every comparison below reads them again
+    store.write("withdrawn_rows", stage_rows(uploaded.where(withdrawn)))
+    taken = store.read("withdrawn_rows")
+    patients = lookup_table(taken.select("patient_id").distinct())
     rows = store.read("staged_rows").join(patients, "patient_id", "left_semi")
     own, unit_paths = only_patients(t, patients), lookup_table(org_unit_paths(t.org_units))
     was = visits_after(own, rows.unionByName(taken), unit_paths).withColumnRenamed("shown", "was")

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from carecohort.plans.ingest import run_ingest, visits_with_readings
+from carecohort.plans.ingest import run_ingest, stage_rows, visits_with_readings
 from carecohort.plans.withdraw import withdraw_uploads
 from carecohort.sources.line_list import as_line_list
 from carecohort.sources.store import TableStore
@@ -38,3 +38,5 @@ def test_tables_and_changes_equal_a_load_without_the_uploads(spark, sf0001):
     for name in ("patients", "call_results", "scheduled_visits", "org_units", "line_list_rejects", "ingest_audit"):
         assert rows(store.read(name)) == rows(without.read(name)), name
     assert visits(store) == after
+    # the withdrawn rows are read from their own table, not parsed again for every comparison
+    assert store.read("withdrawn_rows").count() == stage_rows(uploads).count() - store.read("staged_rows").count()
