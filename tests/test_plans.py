@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 
 from carecohort import jobs
+from carecohort.operators import lookup
 from carecohort.plans.ingest import encounter_writes, merge_readings, stage_rows
 from carecohort.plans.line_list import typed_rows
 from carecohort.plans.overdue import returned_after_first_call
-from carecohort.plans.publish import compute_sums, with_staged_events
+from carecohort.plans.publish import compute_sums, only_patients, with_staged_events
 from carecohort.tables import load_tables
 
 AS_OF = "2026-12-15"
@@ -57,6 +58,14 @@ def test_a_publication_does_not_broadcast_patients(spark, sf0001, tmp_path):
         assert "BroadcastHashJoin" not in plan_text(sums[name]), name
 
 
+def test_patients_of_an_upload_are_broadcast_only_while_few(spark, sf0001, monkeypatch):
+    t = load_tables(spark, sf0001)
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 10)
+    own = only_patients(t, lookup.lookup_table(t.patients.select("patient_id")))
+    for name in ("encounters", "call_results", "blood_pressures", "blood_sugars"):
+        assert "Broadcast" not in plan_text(own.get(name)), name
+
+
 def test_readings_are_merged_without_broadcasting_encounters(spark, sf0001):
     t = load_tables(spark, sf0001)
     values = ("systolic_bp", "diastolic_bp")
